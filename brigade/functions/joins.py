@@ -1,0 +1,41 @@
+"""Join helpers that keep the shuffle where it belongs.
+
+Outlet-sized tables (outlets, menus, stock, staff, drivers) do not grow with
+order volume, so joining them to a fact table should not shuffle the facts.
+They are broadcast only after the optimizer's size estimate proves them small;
+a larger side falls back to a shuffled join, which adaptive execution splits
+when one key is hot.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of a plan, or None when it is unknown."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def broadcast_limit(df: DataFrame) -> int:
+    conf = df.sparkSession.conf.get("brigade.broadcastLimitBytes", None)
+    return int(conf) if conf else DEFAULT_BROADCAST_LIMIT
+
+
+def small_side(df: DataFrame) -> DataFrame:
+    """``df`` with a broadcast hint when its estimated size is within the limit."""
+    size = estimated_bytes(df)
+    if size is not None and size <= broadcast_limit(df):
+        return F.broadcast(df)
+    return df
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join a fact table to a dimension, broadcasting the dimension if proven small."""
+    return big.join(small_side(small), on, how)
