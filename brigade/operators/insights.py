@@ -367,7 +367,7 @@ def customer_rfm_scores(t: Tables, as_of: str = DEFAULT_AS_OF) -> DataFrame:
         F.sum("total_amount").cast("decimal(20,2)").alias("monetary"),
     ).select(
         "customer_id", "frequency", "monetary",
-        (F.lit(0) - micros("last")).alias("neg_last"),
+        micros("last").alias("last_us"),
     ).checkpoint()
 
     def score(value: str, name: str) -> DataFrame:
@@ -375,16 +375,15 @@ def customer_rfm_scores(t: Tables, as_of: str = DEFAULT_AS_OF) -> DataFrame:
         s = (floor_div(F.col("n_less") * 5, F.col("n_group")) + 1).cast("int")
         return r.select(value, s.alias(name))
 
-    # Recency: a more recent last order means a smaller recency, so customers
-    # with larger recency are those with a smaller negated last-order time.
+    # Customers with a larger recency are those whose last order is earlier.
     out = (
-        per.join(score("neg_last", "r_score"), "neg_last")
+        per.join(score("last_us", "r_score"), "last_us")
         .join(score("frequency", "f_score"), "frequency")
         .join(score("monetary", "m_score"), "monetary")
     )
     return out.select(
         "customer_id",
-        ((F.lit(_as_of_micros(as_of)) + F.col("neg_last")) / F.lit(float(MICROS_PER_DAY))).alias("recency_days"),
+        ((F.lit(_as_of_micros(as_of)) - F.col("last_us")) / F.lit(float(MICROS_PER_DAY))).alias("recency_days"),
         "frequency",
         "monetary",
         "r_score",
