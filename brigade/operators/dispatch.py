@@ -199,37 +199,56 @@ def assign_drivers(t: Tables) -> tuple[DataFrame, DataFrame]:
         F.col("location.lat").alias("qlat"), "x", "y", "z", "k",
     )
     lists = nearest_k_sites(per_outlet, drivers)
-    cand = (
-        servable.select(F.col("request_id").alias("qid"), "seq", "k", F.col("restaurant_id").alias("outlet"))
-        .join(lists.withColumnRenamed("qid", "outlet"), "outlet")
-        .where(F.col("pref") <= F.col("k"))
-        .select("qid", "seq", "sid", "pref", "distance_m")
-        .checkpoint()
-    )
+    lists = lists.withColumnRenamed("qid", "outlet").checkpoint()
+    requests = servable.select(F.col("request_id").alias("qid"), "seq", "k", F.col("restaurant_id").alias("outlet"))
+    requests = requests.checkpoint()
     # Deferred acceptance: unplaced requests propose to their best driver not
     # held by an earlier request; each driver keeps its earliest proposer.
-    n_serve = servable.count()
+    # Unplaced requests of one outlet share its list and propose together: in
+    # request order, each takes the next driver of the list that is eligible
+    # for it and not taken by an earlier request of the same outlet this round
+    # (a driver an earlier request proposes to would reject it anyway).
+    n_serve = requests.count()
     holds = t.spark.createDataFrame([], "sid string, seq long, qid string, distance_m double")
     held = 0
+    rounds = 0
+    never = F.lit(2**62).cast("long")
+    prop_type = "array<struct<qid:string,sid:string,seq:long,distance_m:double>>"
     while held < n_serve:
-        placed = holds.select("qid")
-        open_cand = cand.join(placed, "qid", "left_anti").join(
-            holds.select("sid", F.col("seq").alias("holder_seq")), "sid", "left"
-        ).where(F.col("holder_seq").isNull() | (F.col("holder_seq") > F.col("seq")))
-        proposals = open_cand.groupBy("qid").agg(F.min(F.struct("pref", "sid", "seq", "distance_m")).alias("p")).select(
-            F.col("p.sid").alias("sid"), F.col("p.seq").alias("seq"), "qid", F.col("p.distance_m").alias("distance_m")
+        unplaced = requests.join(holds.select("qid"), "qid", "left_anti")
+        queue = unplaced.groupBy("outlet").agg(F.array_sort(F.collect_list(F.struct("seq", "qid", "k"))).alias("q"))
+        board = lists.join(holds.select("sid", F.col("seq").alias("holder")), "sid", "left").select(
+            "outlet", "sid", "pref", "distance_m", F.coalesce("holder", never).alias("holder")
         )
-        holds = (
+        menus = board.groupBy("outlet").agg(
+            F.array_sort(F.collect_list(F.struct("pref", "sid", "distance_m", "holder"))).alias("l")
+        ).join(queue, "outlet")
+        start = F.struct(F.lit(0).alias("c"), F.array().cast(prop_type).alias("out"))
+
+        def take(acc, d):
+            nxt = F.try_element_at(F.col("q"), acc["c"] + 1)
+            ok = F.coalesce(nxt.isNotNull() & (nxt["seq"] < d["holder"]) & (d["pref"] <= nxt["k"]), F.lit(False))
+            return F.struct(
+                (acc["c"] + ok.cast("int")).alias("c"),
+                F.when(ok, F.array_append(acc["out"], F.struct(
+                    nxt["qid"].alias("qid"), d["sid"].alias("sid"), nxt["seq"].alias("seq"),
+                    d["distance_m"].alias("distance_m"),
+                ))).otherwise(acc["out"]).alias("out"),
+            )
+
+        proposals = menus.select(F.explode(F.aggregate("l", start, take)["out"]).alias("p")).select("p.*")
+        holds_next = (
             holds.unionByName(proposals)
             .groupBy("sid")
             .agg(F.min(F.struct("seq", "qid", "distance_m")).alias("h"))
             .select("sid", "h.seq", "h.qid", "h.distance_m")
-            .checkpoint()
         )
-        now = holds.count()
-        if now == held and proposals.isEmpty():
+        rounds += 1
+        holds_next = holds_next.checkpoint()
+        now = holds_next.count()
+        if now == held and rounds % 10 == 0 and holds_next.exceptAll(holds).isEmpty():
             break
-        held = now
+        holds, held = holds_next, now
     assigned = holds.select(F.col("qid").alias("request_id"), F.col("sid").alias("driver_id"), "distance_m")
     accepted = req.join(assigned, "request_id").select(
         "request_id",

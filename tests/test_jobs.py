@@ -230,3 +230,17 @@ def test_apply_defaults_fills_only_absent_columns(spark):
     assert out.status is None and out.created_at is not None
     out2 = Q.apply_defaults(df.drop("status"), "restaurants", "2025-07-01 03:00:00").collect()[0]
     assert out2.status == "active"
+
+
+def test_review_model_separates_held_out_reviews(spark, sf01):
+    from brigade.operators import models as M
+
+    t = Tables(spark, sf01)
+    scored = M.review_rating_model(t).join(M.review_examples(t).select("review_id", "label"), "review_id")
+    rows = [(r.score, r.label) for r in scored.where("in_test").collect()]
+    pos = [s for s, y in rows if y == 1]
+    neg = [s for s, y in rows if y == 0]
+    assert len(pos) >= 20 and len(neg) >= 20
+    wins = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
+    assert wins / (len(pos) * len(neg)) >= 0.75
+    assert all(0.0 <= s <= 1.0 for s, _ in rows)
