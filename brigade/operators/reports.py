@@ -1,8 +1,7 @@
 """Daily revenue, staff efficiency and the nested performance report.
 
-The source computes these for one outlet or one employee per call and always
-returns a row. Here each runs for every outlet (or employee) at once, starting
-from the key table so that a key without activity still gets its row.
+Each runs for every outlet (or employee) at once, starting from the key
+table so that a key without activity still gets its row.
 """
 
 from __future__ import annotations
@@ -98,7 +97,7 @@ def calculate_staff_efficiency(t: Tables, day=DEFAULT_DAY, staff_id: str | None
     """Orders processed, mean prep minutes and a 1 to 5 score per employee for one day.
 
     Lines are those *created* that UTC day; every employee is credited with all
-    the lines of their outlet, as in the source. The score uses the unrounded
+    the lines of their outlet. The score uses the unrounded
     mean, compared exactly in integer microseconds.
     """
     d = parse_day(day)
@@ -158,7 +157,7 @@ def generate_performance_report(t: Tables, start=DEFAULT_DAY, end=DEFAULT_DAY,
                                 restaurant_id: str | None = None) -> DataFrame:
     """One nested JSON report per outlet for an inclusive UTC date range.
 
-    Sections follow the source: revenue over orders of *any* status by order
+    Sections: revenue over orders of *any* status by order
     day; satisfaction over reviews by review day; operations over lines by
     order day, left-joined to the order's deliveries (so prep time is weighted
     by delivery count and the on-time rate is over all those deliveries);
