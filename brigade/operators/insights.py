@@ -56,8 +56,9 @@ def approx_daily_unique_customers(t: Tables, rsd: float = 0.01) -> DataFrame:
 
 def approx_delivery_time_quantiles(t: Tables, accuracy: int = 10_000) -> DataFrame:
     """Median, 90th and 99th percentile delivery minutes per outlet (rank error 1 / accuracy)."""
-    d = t.deliveries.where(
-        (F.col("status") == "delivered") & F.col("pickup_time").isNotNull() & F.col("actual_delivery_time").isNotNull()
+    d = t.where(
+        "deliveries",
+        (F.col("status") == "delivered") & F.col("pickup_time").isNotNull() & F.col("actual_delivery_time").isNotNull(),
     ).select("order_id", minutes_between("actual_delivery_time", "pickup_time").alias("m"))
     q = d.join(order_outlets(t), "order_id").groupBy("restaurant_id").agg(
         F.count(F.lit(1)).alias("deliveries"),
@@ -169,7 +170,7 @@ def restaurant_day_scorecard(t: Tables) -> DataFrame:
         F.lit(1).cast("long").alias("r"), F.col("rating").cast("double").alias("rating"), nul_l.alias("dd"),
         nul_l.alias("ontime"),
     )
-    dels = t.deliveries.where(F.col("status") == "delivered").join(order_outlets(t), "order_id").select(
+    dels = t.where("deliveries", F.col("status") == "delivered").join(order_outlets(t), "order_id").select(
         "restaurant_id", utc_date("pickup_time").alias("day"), nul_l.alias("o"), zero_money.alias("rev"),
         nul_l.alias("r"), nul_d.alias("rating"), F.lit(1).cast("long").alias("dd"),
         (F.col("actual_delivery_time") <= F.col("estimated_delivery_time")).cast("long").alias("ontime"),
@@ -240,8 +241,8 @@ FROM o GROUP BY 1, 2, 3
 
 def order_fulfillment_times(t: Tables) -> DataFrame:
     """Minutes from order to first successful hand-over, per outlet and day: count, mean, median, max."""
-    first_drop = t.deliveries.where(
-        (F.col("status") == "delivered") & F.col("actual_delivery_time").isNotNull()
+    first_drop = t.where(
+        "deliveries", (F.col("status") == "delivered") & F.col("actual_delivery_time").isNotNull()
     ).groupBy("order_id").agg(F.min("actual_delivery_time").alias("handed"))
     o = join_small(
         delivered_orders(t).select(F.col("id").alias("order_id"), "restaurant_id", "order_time"),

@@ -41,7 +41,7 @@ def calculate_daily_revenue(t: Tables, day=DEFAULT_DAY, restaurant_id: str | Non
     day filter is a range on the stored timestamp, so it reaches the scan.
     """
     d = parse_day(day)
-    orders = t.customer_orders.where((F.col("status") == "delivered") & _day_range("order_time", d, d))
+    orders = t.where("customer_orders", (F.col("status") == "delivered") & _day_range("order_time", d, d))
     per_outlet = orders.groupBy("restaurant_id").agg(
         F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("n")
     )
@@ -101,7 +101,7 @@ def calculate_staff_efficiency(t: Tables, day=DEFAULT_DAY, staff_id: str | None
     mean, compared exactly in integer microseconds.
     """
     d = parse_day(day)
-    lines = t.order_items.where(_day_range("created_at", d, d)).select(
+    lines = t.where("order_items", _day_range("created_at", d, d)).select(
         "order_id", span_micros("updated_at", "created_at").alias("prep")
     )
     outlet = t.customer_orders.select(F.col("id").alias("order_id"), "restaurant_id")
@@ -170,7 +170,7 @@ def generate_performance_report(t: Tables, start=DEFAULT_DAY, end=DEFAULT_DAY,
     outlets = t.restaurants.select(F.col("id").alias("restaurant_id"))
     if restaurant_id is not None:
         outlets = outlets.where(F.col("restaurant_id") == restaurant_id)
-    orders = t.customer_orders.where(_day_range("order_time", s, e))
+    orders = t.where("customer_orders", _day_range("order_time", s, e))
     revenue = orders.groupBy("restaurant_id").agg(
         F.sum("total_amount").cast("decimal(20,2)").alias("total_revenue"),
         F.count(F.lit(1)).alias("total_orders"),
@@ -178,7 +178,7 @@ def generate_performance_report(t: Tables, start=DEFAULT_DAY, end=DEFAULT_DAY,
         F.avg(F.col("total_amount").cast("double")).alias("avg_order_value"),
     )
     outlet_of = t.customer_orders.select(F.col("id").alias("order_id"), "restaurant_id")
-    reviews = t.reviews.where(_day_range("review_date", s, e)).join(outlet_of, "order_id")
+    reviews = t.where("reviews", _day_range("review_date", s, e)).join(outlet_of, "order_id")
     satisfaction = reviews.groupBy("restaurant_id").agg(
         F.avg(F.col("rating").cast("double")).alias("avg_rating"),
         percent(F.count_if(F.col("rating") >= 4), F.count(F.lit(1))).alias("satisfaction_rate"),
@@ -214,7 +214,7 @@ def generate_performance_report(t: Tables, start=DEFAULT_DAY, end=DEFAULT_DAY,
             "avg_stock_level"
         ),
     )
-    spend = t.expenses.where((F.col("date") >= date_lit(s)) & (F.col("date") <= date_lit(e))).groupBy(
+    spend = t.where("expenses", (F.col("date") >= date_lit(s)) & (F.col("date") <= date_lit(e))).groupBy(
         "restaurant_id"
     ).agg(
         F.sum("amount").cast("decimal(20,2)").alias("total_expenses"),

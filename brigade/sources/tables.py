@@ -85,6 +85,17 @@ class Tables:
             self._cache[name] = df if name in self._override else one_copy(df, name)
         return self._cache[name]
 
+    def where(self, name: str, condition) -> DataFrame:
+        """Rows of a table matching ``condition``, one copy per key.
+
+        Copies that share a key are identical, so filtering before dropping
+        copies gives the same rows; done in this order the filter reaches the
+        Parquet scan and the de-duplication shuffles only matching rows.
+        """
+        if name in self._override:
+            return self._override[name].where(condition)
+        return one_copy(self.raw(name).where(condition), name)
+
     def with_tables(self, **frames: DataFrame) -> "Tables":
         """A bundle where the given tables are replaced (already de-duplicated)."""
         merged = {**self._override, **frames}
