@@ -11,6 +11,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC day and hour buckets, adaptive execution for
@@ -37,10 +38,22 @@ def build_session(master: str = "local[*]", app: str = "brigade", conf: dict | N
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    share_package_path(spark.sparkContext)
     work_root(spark)
     return spark
 
 
+def share_package_path(context: SparkContext) -> None:
+    """Let Python workers on this machine import the package from where this process has it.
+
+    On a cluster the package is installed on every machine or sent with ``--py-files``.
+    """
+    home = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    paths = context.environment.get("PYTHONPATH", "").split(os.pathsep)
+    if home not in paths:
+        context.environment["PYTHONPATH"] = os.pathsep.join([home, *filter(None, paths)])
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
