@@ -79,6 +79,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     Only resolved revisits get a body and renewed headers; the others keep
     their own. Repeated revisits stay; of repeated responses one is used.
     """
+    records = records.drop("source_id", "state")
     narrow = records.select("record_id", canonical_url("url").alias("page"), F.unix_micros("captured_at").alias("at"),
                             (F.col("status") == 200).alias("full"), *_validators(F.col("headers")),
                             (F.col("status") == 304).alias("revisit"))

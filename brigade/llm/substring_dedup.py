@@ -163,7 +163,8 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     later = chunks.join(first, name).where(F.col("_id").isNull() | (F.col("_id") > F.col("_first")))
     known = later.groupBy("_id").agg(F.collect_set(name).alias("_elsewhere"))
     joined = docs.join(known, docs[doc_id].eqNullSafe(known["_id"]), "left")
-    return joined.withColumn(into, cutter(min_bytes)(F.col(text), F.col("_elsewhere"))).select(*docs.columns, into)
+    return joined.withColumn(into, cutter(min_bytes)(F.col(text), F.col("_elsewhere"))).select(
+        *[c for c in docs.columns if c != into], into)
 
 
 def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: str = "n_chars",
