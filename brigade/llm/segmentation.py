@@ -33,7 +33,7 @@ from brigade.llm.words import MULTIPLIER
 
 SPACE = "▁"
 SAMPLES = 2
-BYTES_AT_ONCE = 4 << 20
+BYTES_AT_ONCE = 2 << 20
 SIEVE_BITS = 20
 SEGMENTATIONS = "array<struct<ids: array<int>, log_prob: double, inclusion: double>>"
 
@@ -106,8 +106,13 @@ def build_lattice(words: list[str], vocab: Vocabulary) -> Lattice:
     sizes = np.array([len(w) for w in words], np.int64)
     n = len(codes)
     to_end = np.repeat(np.cumsum(sizes), sizes) - np.arange(n)
-    at, h, bare = np.arange(n), np.zeros(n, np.uint64), np.ones(n, bool)
+    at, h, filled = np.arange(n), np.zeros(n, np.uint64), np.zeros(n, np.int32)
     parts = []
+
+    def choices(place: np.ndarray, length: int, ids: np.ndarray, weights: np.ndarray) -> None:
+        parts.append((place, filled[place], np.full(len(place), length, np.uint8), ids, weights))
+        filled[place] += 1
+
     for length in range(1, vocab.longest + 1):
         inside = to_end[at] >= length
         at = at[inside]
@@ -116,31 +121,32 @@ def build_lattice(words: list[str], vocab: Vocabulary) -> Lattice:
         likely = np.flatnonzero(vocab.sieve[mixed >> np.uint64(64 - SIEVE_BITS)])
         found = np.minimum(np.searchsorted(vocab.hashes, mixed[likely]), len(vocab.hashes) - 1)
         same = vocab.hashes[found] == mixed[likely]
-        found, place = found[same], at[likely[same]]
-        parts.append((place, np.full(len(place), length), vocab.ids[found], vocab.weights[found]))
+        choices(at[likely[same]], length, vocab.ids[found[same]], vocab.weights[found[same]])
         if length == 1:
-            bare[place] = False
-    bare = np.flatnonzero(bare)
-    code = codes[bare].astype(np.int64)
-    spelled = np.where(code < 128, vocab.byte_ids[np.minimum(code, 127)], -2 - code)
-    width = 1 + (code > 0x7F) + (code > 0x7FF) + (code > 0xFFFF)
-    parts.append((bare, np.ones(len(bare), np.int64), spelled, vocab.rare * width))
-    place, length, ids, weight = (np.concatenate(x) for x in zip(*parts))
-    order = np.argsort((to_end[place] * n + place) * vocab.longest + length)
-    place, length, ids, weight = place[order], length[order], ids[order], weight[order]
-    heads = np.flatnonzero(np.diff(place, prepend=-1))
+            bare = np.flatnonzero(filled == 0)
+            code = codes[bare].astype(np.int64)
+            spelled = np.where(code < 128, vocab.byte_ids[np.minimum(code, 127)], -2 - code).astype(np.int32)
+            choices(bare, 1, spelled, vocab.rare * (1 + (code > 0x7F) + (code > 0x7FF) + (code > 0xFFFF)))
+    order = np.argsort(to_end.astype(np.uint16) if len(to_end) and to_end.max() < 1 << 16 else to_end, kind="stable")
+    counts = filled[order]
+    heads = np.cumsum(counts) - counts
     first = np.zeros(n, np.int64)
-    first[place[heads]] = heads
-    counts = np.diff(heads, append=len(place))
-    after, log = np.zeros(n + 1), np.zeros(len(place))
-    tops = np.searchsorted(to_end[place[heads]], np.arange(1, to_end.max(initial=0) + 2))
+    first[order] = heads
+    total = int(counts.sum())
+    place, length, ids, weight = (np.empty(total, kind) for kind in (np.int32, np.uint8, np.int32, np.float64))
+    for at, rank, *values in parts:
+        slot = first[at] + rank
+        place[slot] = at
+        length[slot], ids[slot], weight[slot] = values
+    after, log = np.zeros(n + 1), weight
+    tops = np.searchsorted(to_end[order], np.arange(1, to_end.max(initial=0) + 2))
     for left, (a, b) in enumerate(zip(tops, tops[1:]), 1):
         low, high = heads[a], heads[b] if b < len(heads) else len(place)
         total = weight[low:high] + np.where(length[low:high] == left, 0, after[place[low:high] + length[low:high]])
         inner = heads[a:b] - low
         top = np.maximum.reduceat(total, inner)
         mass = top + np.log(np.add.reduceat(np.exp(total - np.repeat(top, counts[a:b])), inner))
-        after[place[heads[a:b]]] = mass
+        after[order[a:b]] = mass
         log[low:high] = total - np.repeat(mass, counts[a:b])
     running = np.cumsum(np.exp(log))
     running -= np.repeat(np.concatenate([[0], running])[heads], counts)
@@ -158,7 +164,7 @@ def uniform(seed, place, stream: int) -> np.ndarray:
 def draw_paths(lattice: Lattice, rows: np.ndarray, places: np.ndarray, sizes: np.ndarray, seeds: np.ndarray,
                starts: np.ndarray, stream: int) -> Path:
     """One sample for every word occurrence, all words a step at a time; ``starts`` are their texts' first places."""
-    taken = np.full(int(sizes.sum()), -1, np.int64)
+    taken = np.full(int(places[-1] + sizes[-1]) if len(places) else 0, -1, np.int32)
     left = sizes
     while len(rows):
         draw = uniform(seeds, places - starts, stream)
@@ -168,7 +174,7 @@ def draw_paths(lattice: Lattice, rows: np.ndarray, places: np.ndarray, sizes: np
             choice[behind] += 1
             behind = behind[lattice.running[choice[behind]] <= draw[behind]]
         taken[places] = choice
-        length = lattice.length[choice]
+        length = lattice.length[choice].astype(np.int64)
         more = np.flatnonzero(left > length)
         length = length[more]
         rows, places, left = rows[more] + length, places[more] + length, left[more] - length
@@ -192,49 +198,55 @@ def _region_values(path: Path, first: int, barred: float, bound: float, seed: in
     return values
 
 
-def sample_text(lattice: Lattice, fresh: list[Path], word_ends: np.ndarray, seed: int, k: int) -> list[tuple[Path, float, float]]:
-    """Up to ``k`` distinct segmentations of one text with log-probability and inclusion probability.
-
-    ``fresh`` holds ``k`` independent samples of the text; ``word_ends`` the places where its words end.
-    """
-    bound = -np.log(-np.log(float(uniform(seed, 0, 60))))
-    path, first, used = fresh[0], 0, []
-    out, regions = [], []
-    while True:
-        out.append(path)
-        barred = float(np.exp(lattice.log[used]).sum()) if used else 0.0
-        regions.append((path, first, used, _region_values(path, first, barred, bound, seed, 30 + len(out))))
-        base, began, used, values = max(regions, key=lambda r: r[3].max())
-        first = int(values.argmax())
-        bound = float(values[first])
-        if len(out) == k or bound == -np.inf:
-            break
-        values[first] = -np.inf
-        used = [int(base.choices[first]), *(used if first == began else [])]
-        path = _leave(lattice, base, first, used, fresh[len(out)], word_ends, seed, len(out))
-    logs = [float(p.logs.sum()) for p in out]
-    return [(p, x, float(-np.expm1(-np.exp(min(x - bound, 700.0))))) for p, x in zip(out, logs)]
-
-
-def _leave(lattice: Lattice, base: Path, step: int, used: list[int], fresh: Path, word_ends: np.ndarray, seed: int,
-           stream: int) -> Path:
-    """A sample that follows ``base`` up to ``step``, takes none of ``used`` there and is free from then on."""
-    place, row = int(base.places[step]), int(lattice.place[base.choices[step]])
-    end = int(word_ends[np.searchsorted(word_ends, place, "right")])
-    steps = []
-    while place < end:
-        low = high = int(lattice.first[row])
-        while lattice.running[high] < 2:
-            high += 1
-        chance = np.exp(lattice.log[low:high + 1])
-        if not steps:
-            chance[np.array(used) - low] = 0
-        running = np.cumsum(chance)
-        choice = low + int((running <= float(uniform(seed, place, stream)) * running[-1]).sum())
-        steps.append((place, choice, float(lattice.log[choice])))
-        place, row = place + int(lattice.length[choice]), row + int(lattice.length[choice])
-    tail = int(np.searchsorted(fresh.places, end))
-    return Path(*(np.concatenate([a[:step], b, c[tail:]]) for a, b, c in zip(base, map(np.array, zip(*steps)), fresh)))
+class Search:
+    """Best-first search for the distinct samples of one text."""
+
+    def __init__(self, lattice: Lattice, word_ends: np.ndarray, seed: int):
+        self.lattice, self.word_ends, self.seed = lattice, word_ends, seed
+        self.bound = -np.log(-np.log(float(uniform(seed, 0, 60))))
+        self.paths: list[Path] = []
+        self.regions: list[tuple[Path, int, list[int], np.ndarray]] = []
+        self.step, self.used = 0, []
+
+    def add(self, path: Path) -> None:
+        """Take ``path`` as the next sample and choose the region that holds the one after it."""
+        self.paths.append(path)
+        barred = float(np.exp(self.lattice.log[self.used]).sum()) if self.used else 0.0
+        values = _region_values(path, self.step, barred, self.bound, self.seed, 30 + len(self.paths))
+        self.regions.append((path, self.step, self.used, values))
+        self.base, began, used, values = max(self.regions, key=lambda r: r[3].max())
+        self.step = int(values.argmax())
+        self.bound = float(values[self.step])
+        values[self.step] = -np.inf
+        self.used = [int(self.base.choices[self.step]), *(used if self.step == began else [])]
+
+    def free_from(self) -> int:
+        """Where the word ends in which the next sample leaves its base."""
+        return int(self.word_ends[np.searchsorted(self.word_ends, self.base.places[self.step], "right")])
+
+    def leave(self, fresh: Path) -> Path:
+        """The next sample: its base up to a step, none of the used pieces there, and ``fresh`` after that word."""
+        lattice, place, end = self.lattice, int(self.base.places[self.step]), self.free_from()
+        row = int(lattice.place[self.base.choices[self.step]])
+        steps = []
+        while place < end:
+            low = high = int(lattice.first[row])
+            while lattice.running[high] < 2:
+                high += 1
+            chance = np.exp(lattice.log[low:high + 1])
+            if not steps:
+                chance[np.array(self.used) - low] = 0
+            running = np.cumsum(chance)
+            choice = low + int((running <= float(uniform(self.seed, place, len(self.paths))) * running[-1]).sum())
+            steps.append((place, choice, float(lattice.log[choice])))
+            place, row = place + int(lattice.length[choice]), row + int(lattice.length[choice])
+        middle = map(np.array, zip(*steps))
+        return Path(*(np.concatenate([a[:self.step], b, c]) for a, b, c in zip(self.base, middle, fresh)))
+
+    def scored(self) -> Iterator[tuple[Path, float, float]]:
+        for path in self.paths:
+            log = float(path.logs.sum())
+            yield path, log, float(-np.expm1(-np.exp(min(log - self.bound, 700.0))))
 
 
 def piece_ids(lattice: Lattice, path: Path, vocab: Vocabulary) -> np.ndarray:
@@ -264,17 +276,38 @@ def segment(texts: pa.Array, seeds: np.ndarray, vocab: Vocabulary, k: int) -> It
     word_first = np.concatenate([[0], np.cumsum(counts)])
     text_first = np.concatenate([[0], ends])[word_first]
     starts, seed_of = np.repeat(text_first[:-1], counts), np.repeat(seeds, counts)
-    paths = [draw_paths(lattice, rows, ends - sizes, sizes, seed_of, starts, s) for s in range(k)]
-    cuts = [np.searchsorted(p.places, text_first) for p in paths]
-    for i, blank in enumerate(pc.equal(texts, "").to_pylist()):
-        if blank:
-            yield [(np.zeros(0, np.int32), 0.0, 1.0)]
-            continue
-        base = text_first[i]
-        fresh = [Path(p.places[c[i]:c[i + 1]] - base, *(x[c[i]:c[i + 1]] for x in p[1:])) for p, c in zip(paths, cuts)]
-        word_ends = ends[word_first[i]:word_first[i + 1]] - base
-        yield [(piece_ids(lattice, p, vocab), log, kept)
-               for p, log, kept in sample_text(lattice, fresh, word_ends, int(seeds[i]), k)]
+    places, needed = ends - sizes, np.zeros(len(texts), np.int64)
+    searches = [Search(lattice, ends[a:b] - base, int(seed)) for a, b, base, seed in
+                zip(word_first, word_first[1:], text_first, seeds)]
+    blank = pc.equal(texts, "").to_numpy(zero_copy_only=False)
+    open_texts = np.flatnonzero(~blank).tolist()
+    for stream in range(k):
+        some = np.flatnonzero(places >= np.repeat(needed, counts))
+        path = draw_paths(lattice, rows[some], places[some], sizes[some], seed_of[some], starts[some], stream)
+        cuts = np.searchsorted(path.places, text_first)
+        needed[:] = text_first[-1]
+        going = []
+        for i in open_texts:
+            low, high = cuts[i], cuts[i + 1]
+            fresh = Path(path.places[low:high] - text_first[i], path.choices[low:high], path.logs[low:high])
+            search = searches[i]
+            search.add(search.leave(fresh) if stream else fresh)
+            if search.bound > -np.inf:
+                needed[i] = text_first[i] + search.free_from()
+                going.append(i)
+        open_texts = going
+    for i, search in enumerate(searches):
+        yield [(np.zeros(0, np.int32), 0.0, 1.0)] if blank[i] else [
+            (piece_ids(lattice, path, vocab), log, kept) for path, log, kept in search.scored()]
+
+
+def as_arrow(found: Iterator[list[tuple[np.ndarray, float, float]]]) -> pa.Array:
+    found = list(found)
+    flat = [x for some in found for x in some]
+    ids = lists(pa.array(np.concatenate([x[0] for x in flat]), pa.int32()), np.array([len(x[0]) for x in flat]))
+    rows = pa.StructArray.from_arrays([ids, pa.array([x[1] for x in flat]), pa.array([x[2] for x in flat])],
+                                      names=["ids", "log_prob", "inclusion"])
+    return lists(rows, np.array([len(x) for x in found]))
 
 
 def sample_segmentations(spark: SparkSession, model_file: str, text: str, key: str, samples: int = SAMPLES, seed: int = 0) -> Column:
@@ -293,13 +326,8 @@ def sample_segmentations(spark: SparkSession, model_file: str, text: str, key: s
         texts = column.fill_null("")
         seeds = keys.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
         step = -(-len(texts) // (1 + texts.nbytes // BYTES_AT_ONCE))
-        found = [s for at in range(0, len(texts), step)
-                 for s in segment(texts.slice(at, step), seeds[at:at + step], vocab.value, samples)]
-        flat = [x for some in found for x in some]
-        ids = lists(pa.array(np.concatenate([x[0] for x in flat]), pa.int32()), np.array([len(x[0]) for x in flat]))
-        rows = pa.StructArray.from_arrays([ids, pa.array([x[1] for x in flat]), pa.array([x[2] for x in flat])],
-                                          names=["ids", "log_prob", "inclusion"])
-        return lists(rows, np.array([len(x) for x in found]))
+        return pa.concat_arrays([as_arrow(segment(texts.slice(at, step), seeds[at:at + step], vocab.value, samples))
+                                 for at in range(0, len(texts), step)])
 
     drawn = sample(F.col(text), F.xxhash64(F.lit(seed), F.col(key).cast("string")))
     return F.when(F.col(text).isNotNull(), drawn)
