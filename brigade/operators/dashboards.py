@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brigade.functions.columns import month_start, percent, utc_date
-from brigade.functions.joins import join_small
 from brigade.operators.insights import _with_total
 from brigade.operators.views import delivered_orders, dish_line_totals, outlets
 from brigade.sources.tables import Tables
@@ -58,10 +57,7 @@ def _ranked(df: DataFrame, value: str, key: str, n: int) -> DataFrame:
 
 def top_dishes(t: Tables, n: int = 10) -> DataFrame:
     """The ``n`` dishes with the most lifetime line revenue, with rank and revenue share."""
-    menu = join_small(
-        t.menu_items.select(F.col("id").alias("menu_item_id"), F.col("name").alias("item_name"), "restaurant_id"),
-        outlets(t), "restaurant_id",
-    )
+    menu = t.menu_items.select(F.col("id").alias("menu_item_id"), F.col("name").alias("item_name"), "restaurant_id").join(outlets(t), "restaurant_id")
     sold = dish_line_totals(t).select("menu_item_id", F.col("line_revenue").cast("decimal(20,2)").alias("total_revenue"))
     dishes = menu.join(sold, "menu_item_id")
     total = dishes.agg(F.sum("total_revenue").alias("all_revenue"))
@@ -94,7 +90,7 @@ def top_locations(t: Tables, n: int = 10) -> DataFrame:
         F.col("id").alias("restaurant_id"), F.col("name").alias("restaurant_name"),
         F.col("location.lon").alias("lon"), F.col("location.lat").alias("lat"),
     )
-    named = join_small(rev, places, "restaurant_id")
+    named = rev.join(places, "restaurant_id")
     total = named.agg(F.sum("total_revenue").alias("all_revenue"))
     top = _with_total(_ranked(named, "total_revenue", "restaurant_id", n), total)
     return top.select(
@@ -125,7 +121,7 @@ def revenue_by_area(t: Tables, cell_degrees: float = 0.1) -> DataFrame:
         F.floor(F.col("location.lon") / F.lit(float(cell_degrees))).alias("cell_x"),
         F.floor(F.col("location.lat") / F.lit(float(cell_degrees))).alias("cell_y"),
     )
-    return join_small(per_outlet, cells, "restaurant_id").groupBy("cell_x", "cell_y").agg(
+    return per_outlet.join(cells, "restaurant_id").groupBy("cell_x", "cell_y").agg(
         F.sum("rev").cast("decimal(20,2)").alias("total_revenue"),
         F.sum("n").alias("total_orders"),
         F.count(F.lit(1)).alias("outlets"),

@@ -176,8 +176,8 @@ def nearest_k_sites(queries: DataFrame, sites: DataFrame) -> DataFrame:
     return out
 
 
-def assign_drivers(t: Tables) -> tuple[DataFrame, DataFrame]:
-    """Run dispatch; return (assignments, rejects)."""
+def assign_drivers(t: Tables) -> DataFrame:
+    """Run dispatch; return the assignments."""
     req = dispatch_requests(t)
     valid = req.where(F.col("known") & F.col("outlet_known"))
     drivers = free_drivers(t).checkpoint()
@@ -247,7 +247,7 @@ def assign_drivers(t: Tables) -> tuple[DataFrame, DataFrame]:
         holds_next = holds_next.checkpoint()
         now = holds_next.count()
         if now == held and rounds % 10 == 0 and holds_next.exceptAll(holds).isEmpty():
-            break
+            raise RuntimeError(f"dispatch stopped with {n_serve - held} requests unplaced although drivers are free")
         holds, held = holds_next, now
     assigned = holds.select(F.col("qid").alias("request_id"), F.col("sid").alias("driver_id"), "distance_m")
     accepted = req.join(assigned, "request_id").select(
@@ -261,24 +261,28 @@ def assign_drivers(t: Tables) -> tuple[DataFrame, DataFrame]:
         "delivery_address",
         "instructions",
     )
-    rejects = req.join(assigned.select("request_id"), "request_id", "left_anti").select(
-        "request_id",
-        "order_id",
-        F.when(F.col("known").isNull(), "unknown order")
-        .when(F.col("outlet_known").isNull(), "unknown restaurant")
-        .otherwise("no free available driver")
-        .alias("reason"),
-    )
-    return accepted, rejects
+    return accepted
 
 
 def assign_delivery_drivers(t: Tables) -> DataFrame:
-    accepted, _ = assign_drivers(t)
-    return accepted.select(
+    return assign_drivers(t).select(
         "request_id", "order_id", "driver_id", "distance_m", "pickup_time", "estimated_delivery_time"
     )
 
 
 def dispatch_rejects(t: Tables) -> DataFrame:
-    _, rejects = assign_drivers(t)
-    return rejects
+    """Requests without a driver: the invalid ones, and the valid ones that come after as many as there are free drivers.
+
+    While drivers are free every valid request gets one, so no matching is needed to know who goes without.
+    """
+    req = dispatch_requests(t)
+    served = req.where(F.col("known") & F.col("outlet_known")).orderBy("request_time", "request_id").limit(
+        free_drivers(t).count())
+    return req.join(served.select("request_id"), "request_id", "left_anti").select(
+        "request_id",
+        "order_id",
+        F.when(F.col("known").isNull(), "unknown order")
+        .when(F.col("outlet_known").isNull(), "unknown restaurant")
+        .otherwise("no free available driver")
+        .alias("reason"),
+    )

@@ -27,7 +27,6 @@ from brigade.functions.columns import (
     utc_date,
     utc_hour,
 )
-from brigade.functions.joins import join_small, small_side
 from brigade.functions.ranks import lower_median, value_ranks
 from brigade.operators.views import delivered_orders, dish_line_totals, order_outlets, outlets
 from brigade.sources.tables import Tables
@@ -109,7 +108,7 @@ GROUP BY 1, 2
 
 
 def category_key(c):
-    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
 
 def expense_breakdown(t: Tables) -> DataFrame:
@@ -185,7 +184,7 @@ def restaurant_day_scorecard(t: Tables) -> DataFrame:
         F.sum(F.coalesce("ontime", F.lit(0))).alias("on_time"),
     )
     known = t.restaurants.select(F.col("id").alias("restaurant_id"))
-    return join_small(per_day, known, "restaurant_id", "left_semi").select(
+    return per_day.join(known, "restaurant_id", "left_semi").select(
         "restaurant_id", "day", "delivered_orders", "delivered_revenue", "reviews", "avg_rating",
         "delivered_deliveries", percent(F.col("on_time"), F.col("delivered_deliveries")).alias("on_time_rate"),
     )
@@ -244,10 +243,7 @@ def order_fulfillment_times(t: Tables) -> DataFrame:
     first_drop = t.where(
         "deliveries", (F.col("status") == "delivered") & F.col("actual_delivery_time").isNotNull()
     ).groupBy("order_id").agg(F.min("actual_delivery_time").alias("handed"))
-    o = join_small(
-        delivered_orders(t).select(F.col("id").alias("order_id"), "restaurant_id", "order_time"),
-        t.restaurants.select(F.col("id").alias("restaurant_id")), "restaurant_id", "left_semi",
-    )
+    o = delivered_orders(t).select(F.col("id").alias("order_id"), "restaurant_id", "order_time").join(t.restaurants.select(F.col("id").alias("restaurant_id")), "restaurant_id", "left_semi")
     facts = o.join(first_drop, "order_id").select(
         "restaurant_id", utc_date("order_time").alias("order_date"),
         span_micros("handed", "order_time").alias("us"),
@@ -336,7 +332,7 @@ def customer_cohort_retention(t: Tables) -> DataFrame:
         "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("month_offset")
     ).agg(F.count(F.lit(1)).alias("active_customers"))
     sizes = cohort.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    return join_small(offsets, sizes, "cohort_month").select(
+    return offsets.join(sizes, "cohort_month").select(
         "cohort_month", "month_offset", "cohort_size", "active_customers",
         (F.col("active_customers") / F.col("cohort_size") * 100).alias("retention_percent"),
     )
@@ -478,7 +474,7 @@ def dish_pair_affinity(t: Tables, min_orders: int = 20) -> DataFrame:
     baskets = t.order_items.select("order_id", "menu_item_id").distinct()
     dish_orders = baskets.groupBy("menu_item_id").agg(F.count(F.lit(1)).alias("n"))
     frequent = dish_orders.where(F.col("n") >= min_orders).select("menu_item_id")
-    cut = baskets.join(small_side(frequent), "menu_item_id", "left_semi")
+    cut = baskets.join(frequent, "menu_item_id", "left_semi")
     a = cut.select("order_id", F.col("menu_item_id").alias("dish_a"))
     b = cut.select("order_id", F.col("menu_item_id").alias("dish_b"))
     pairs = a.join(b, "order_id").where(F.col("dish_a") < F.col("dish_b")).groupBy("dish_a", "dish_b").agg(

@@ -7,7 +7,7 @@ it has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brigade.functions.columns import stable_id, ts_lit
@@ -129,8 +129,8 @@ DEFAULTS = {
 def apply_defaults(df: DataFrame, table: str, as_of: str) -> DataFrame:
     """Fill the declared columns a source omitted; an explicit null stays null.
 
-    Missing ids are generated from the row's content, so a rerun gives the
-    same ids; both timestamps default to ``as_of``.
+    Missing ids are generated from the row's content and, among identical
+    rows, its number, so a rerun gives the same ids; both timestamps default to ``as_of``.
     """
     schema = SCHEMAS[table]
     present = set(df.columns)
@@ -141,7 +141,9 @@ def apply_defaults(df: DataFrame, table: str, as_of: str) -> DataFrame:
         if field.name in ("created_at", "updated_at"):
             value = ts_lit(as_of)
         elif field.name == KEYS[table] == "id":
-            value = stable_id(table, F.to_json(F.struct(*[F.col(c) for c in df.columns])))
+            content = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
+            copy = F.row_number().over(Window.partitionBy(content).orderBy(content))
+            value = stable_id(table, F.concat(content, F.when(copy > 1, copy.cast("string")).otherwise("")))
         elif field.name in DEFAULTS.get(table, {}):
             value = F.lit(DEFAULTS[table][field.name])
         else:

@@ -23,7 +23,6 @@ from brigade.functions.columns import (
     span_micros,
     utc_date,
 )
-from brigade.functions.joins import join_small
 from brigade.sources.tables import Tables
 
 DEFAULT_DAY = "2025-06-30"
@@ -218,8 +217,8 @@ def generate_performance_report(t: Tables, start=DEFAULT_DAY, end=DEFAULT_DAY,
         "restaurant_id"
     ).agg(
         F.sum("amount").cast("decimal(20,2)").alias("total_expenses"),
-        F.sum(F.when(F.col("category") == "staff", F.col("amount"))).cast("decimal(20,2)").alias("staff_expenses"),
-        F.sum(F.when(F.col("category") == "inventory", F.col("amount"))).cast("decimal(20,2)").alias(
+        F.sum(F.when(F.col("category") == "staff", F.col("amount")).otherwise(0)).cast("decimal(20,2)").alias("staff_expenses"),
+        F.sum(F.when(F.col("category") == "inventory", F.col("amount")).otherwise(0)).cast("decimal(20,2)").alias(
             "inventory_expenses"
         ),
     )

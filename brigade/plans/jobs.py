@@ -70,8 +70,9 @@ def process_end_of_day(t: Tables, out: str, day="2025-06-30", as_of: str = DEFAU
     """Close ``day`` for each outlet: revenue, reorders, report, archive, summary.
 
     All metrics read the snapshot before archiving. Outputs are partitioned by
-    the closed day (or run date), and each run overwrites only its own
-    partitions, so a rerun for the same day replaces rather than duplicates.
+    the closed day (or run date), and each run replaces only the rows of the
+    outlets it closes, so a rerun duplicates nothing and outlets may be closed
+    one at a time. ``customer_orders`` holds every order not archived so far.
     """
     d = parse_day(day)
     run_date = parse_instant(as_of).date()
@@ -89,23 +90,23 @@ def process_end_of_day(t: Tables, out: str, day="2025-06-30", as_of: str = DEFAU
     purchase = mine(I.process_inventory_reorder(t, as_of))
     logs = mine(I.inventory_reorder_logs(t, as_of)).withColumn("run_date", date_lit(run_date))
     report = mine(R.generate_performance_report(t, d, d))
-    archived = mine(O.archive_orders(t, d))
+    archived = mine(t.customer_orders.join(O.archive_orders(t, d).select("id"), "id", "left_semi"))
     day_col = date_lit(d)
-    sinks.write_table(purchase, os.path.join(out, "purchase_orders"), ["run_date"])
-    sinks.write_table(logs, os.path.join(out, "inventory_logs"), ["run_date"])
-    sinks.write_table(report.withColumn("report_day", day_col), os.path.join(out, "performance_reports"),
-                      ["report_day"])
-    archive = sinks.write_table(archived.withColumn("archive_day", day_col), os.path.join(out, "order_archive"),
-                                ["archive_day"])
-    archived_ids = archive.where(F.col("archive_day") == day_col).select("id")
-    live = t.customer_orders.join(archived_ids, "id", "left_anti")
-    sinks.write_table(live.withColumn("snapshot_day", day_col), os.path.join(out, "customer_orders"),
-                      ["snapshot_day"])
+
+    def close(df: DataFrame, name: str, part: str, value: dt.date) -> DataFrame:
+        return sinks.replace_rows(df, os.path.join(out, name), part, value, keys)
+
+    close(purchase, "purchase_orders", "run_date", run_date)
+    close(logs, "inventory_logs", "run_date", run_date)
+    close(report.withColumn("report_day", day_col), "performance_reports", "report_day", d)
+    archive = close(archived.withColumn("archive_day", day_col), "order_archive", "archive_day", d)
+    live = t.customer_orders.join(archive.select("id"), "id", "left_anti")
+    sinks.write_table(live, os.path.join(out, "customer_orders"))
     summary = revenue.select(
         "restaurant_id", F.col("revenue_date").alias("summary_date"), "total_revenue", "order_count",
         "avg_order_value",
     )
-    summaries = sinks.write_table(summary, os.path.join(out, "daily_summaries"), ["summary_date"])
+    summaries = close(summary, "daily_summaries", "summary_date", d)
     reorders = purchase.groupBy("restaurant_id").agg(F.count(F.lit(1)).alias("reorders"))
     moved = archive.where(F.col("archive_day") == day_col).groupBy("restaurant_id").agg(
         F.count(F.lit(1)).alias("archived_orders")
@@ -260,7 +261,7 @@ def order_status_updates(t: Tables, out: str, as_of: str = DEFAULT_AS_OF) -> Dat
 
 def assign_delivery_drivers(t: Tables, out: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Dispatch in request order; write deliveries, driver and order states and rejects."""
-    accepted, rejects = D.assign_drivers(t)
+    accepted, rejects = D.assign_drivers(t), D.dispatch_rejects(t)
     accepted = accepted.checkpoint()
     deliveries = accepted.select(
         F.concat(F.lit("dl-"), F.col("request_id")).alias("id"), "order_id", "driver_id",

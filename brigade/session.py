@@ -70,6 +70,8 @@ def work_root(spark: SparkSession) -> str:
     root = spark.conf.get(_LOCAL_ROOT_KEY, None)
     if root:
         return root
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     root = tempfile.mkdtemp(prefix="brigade-work-")
     sc.setCheckpointDir(os.path.join(root, "lineage"))
     spark.conf.set(_LOCAL_ROOT_KEY, root)

@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brigade.session import run_folder
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -33,15 +35,28 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     if exists(spark, path):
-        return spark.read.parquet(path)
+        return spark.read.schema(like.schema).parquet(path).select(*like.columns)
     return spark.createDataFrame([], like.schema)
 
 
+def replace_rows(df: DataFrame, path: str, part: str, value, keys: DataFrame) -> DataFrame:
+    """Replace the rows of partition ``part`` = ``value`` that belong to ``keys``; all other rows stay.
+
+    Returns the whole table. The new partition is staged first, for it is read and written.
+    """
+    spark = df.sparkSession
+    here = F.col(part) == F.lit(value)
+    others = read_or_empty(spark, path, df).where(here).join(keys, keys.columns, "left_anti").select(*df.columns)
+    staged = run_folder(spark, "replace")
+    df.unionByName(others).write.parquet(staged)
+    return write_table(spark.read.schema(df.schema).parquet(staged), path, [part])
+
+
 def append_new(df: DataFrame, path: str, key: str | list[str]) -> DataFrame:
     """Append the rows of ``df`` whose key ``path`` does not hold yet; return the new rows.
 

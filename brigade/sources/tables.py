@@ -31,7 +31,7 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
         nested = {f.name for f in schema.fields if isinstance(f.dataType, (T.StructType, T.ArrayType))}
         flat = T.StructType([T.StructField(f.name, T.StringType() if f.name in nested else f.dataType, True)
                              for f in schema.fields])
-        df = spark.read.schema(flat).option("header", "true").option("multiLine", "true").csv(location)
+        df = spark.read.schema(flat).option("header", "true").option("multiLine", "true").option("escape", '"').csv(location)
         for field in schema.fields:
             if field.name in nested:
                 df = df.withColumn(field.name, F.from_json(field.name, field.dataType))
@@ -70,6 +70,7 @@ class Tables:
         self.path = path
         self.fmt = fmt
         self._override = dict(override or {})
+        self._scans: dict[str, DataFrame] = {}
         self._cache: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
@@ -77,7 +78,10 @@ class Tables:
             return self._override[name]
         if self.path is None:
             raise KeyError(f"table {name} not supplied")
-        return read_table(self.spark, self.path, name, self.fmt)
+        # One scan per table lists its files once, so that all that reads this bundle sees the same files.
+        if name not in self._scans:
+            self._scans[name] = read_table(self.spark, self.path, name, self.fmt)
+        return self._scans[name]
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:

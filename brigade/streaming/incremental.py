@@ -59,7 +59,7 @@ def _fresh(batch: DataFrame, facts_path: str, key: str, part: str) -> DataFrame:
     if not sinks.exists(spark, facts_path):
         return rows
     touched = rows.select(part).distinct()
-    stored = spark.read.parquet(facts_path).join(F.broadcast(touched), part, "left_semi").select(key)
+    stored = spark.read.schema(rows.schema).parquet(facts_path).join(F.broadcast(touched), part, "left_semi").select(key)
     return rows.join(stored, key, "left_anti")
 
 
@@ -94,7 +94,7 @@ def streaming_daily_revenue(spark: SparkSession, source: str, restaurants: DataF
         fresh = _fresh(rows, facts_path, "id", "order_date")
         _stage_append(fresh, facts_path, ["order_date"])
         touched = rows.select("order_date").distinct()
-        facts = batch.sparkSession.read.parquet(facts_path).join(F.broadcast(touched), "order_date", "left_semi")
+        facts = batch.sparkSession.read.schema(rows.schema).parquet(facts_path).join(touched, "order_date", "left_semi")
         day = facts.groupBy("restaurant_id", "order_date").agg(
             F.count(F.lit(1)).alias("total_orders"),
             F.sum("total_amount").cast("decimal(20,2)").alias("total_revenue"),

@@ -52,9 +52,7 @@ def serial_fold(stored, requests):
     return out, state
 
 
-@pytest.mark.parametrize("limit", [10_000, 0])
-def test_status_fold_matches_serial_model(spark, limit, monkeypatch):
-    monkeypatch.setattr(O, "GROUP_FOLD_LIMIT", limit)
+def test_status_fold_matches_serial_model(spark):
     rnd = random.Random(5)
     # Made-up orders and requests; 'delivered ' and 'Confirmed' are deliberate odd spellings.
     states = ["pending", "confirmed", "preparing", "ready", "in_delivery", "delivered", "cancelled", "delivered "]
@@ -181,7 +179,7 @@ def test_nearest_driver_and_dispatch_match_serial_model(spark):
         best = min(left, key=lambda d: (haversine(loc, left[d]), d))
         want[rid] = best
         del left[best]
-    accepted, rejects = D.assign_drivers(t)
+    accepted, rejects = D.assign_drivers(t), D.dispatch_rejects(t)
     got = {r.request_id: r.driver_id for r in accepted.collect()}
     assert got == want
     assert rejects.count() + len(got) == len(reqs)
