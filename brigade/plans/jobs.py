@@ -204,57 +204,88 @@ def ingest_tables(spark: SparkSession, src: str, out: str) -> DataFrame:
 
 # --- order intake, status changes, dispatch, archive -------------------------------
 
+def set_status(table: DataFrame, key: str, changed: DataFrame, as_of: str) -> DataFrame:
+    """``table`` with the ``new_status`` that ``changed`` has for a row's ``key``, and ``updated_at`` moved."""
+    hit = F.col("new_status").isNotNull()
+    values = {"status": F.col("new_status"), "updated_at": ts_lit(as_of)}
+    return table.join(changed.select(F.col(key).alias("_key"), "new_status"), F.col(key) == F.col("_key"), "left").select(
+        *[F.when(hit, values[c]).otherwise(F.col(c)).alias(c) if c in values else F.col(c) for c in table.columns]
+    )
+
+
 def order_intake(t: Tables, out: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Turn create_order requests into orders and lines, write rejects and the new stock.
 
     Order and line ids derive from the request id, and appends skip ids already
-    stored, so a request is applied once however often the job reruns.
+    stored, so a request is applied once however often the job reruns. ``t``
+    holds the stock before any of the orders in ``out``: the new stock is that
+    less all lines stored so far, so a stop between two writes leaves nothing
+    that a rerun does not mend.
     """
     decisions = O.order_intake(t)
     orders, lines = O.new_order_rows(t)
-    fresh_orders = sinks.append_new(orders, os.path.join(out, "customer_orders"), "id")
-    sinks.append_new(lines.drop("restaurant_id"), os.path.join(out, "order_items"), "id")
-    sinks.write_table(decisions.where(~F.col("accepted")).select("request_id", "reason"),
-                      os.path.join(out, "create_order_rejects"))
-    fresh_lines = lines.join(fresh_orders.select(F.col("id").alias("order_id")), "order_id", "left_semi")
-    moved = I.stock_movement(t, I._dish_totals(fresh_lines))
-    stock_path = os.path.join(out, "inventory_items")
-    base = t.with_tables(inventory_items=t.spark.read.parquet(stock_path)) if sinks.exists(t.spark, stock_path) else t
-    new_stock = I.updated_stock(base, moved, -1, as_of)
-    sinks.write_table(new_stock, stock_path + "._next")
-    t.spark.read.parquet(stock_path + "._next").write.mode("overwrite").parquet(stock_path)
+    order_path, line_path = os.path.join(out, "customer_orders"), os.path.join(out, "order_items")
+    sinks.append_new(orders, order_path, "id")
+    sinks.append_new(lines.drop("restaurant_id"), line_path, "id")
+    sinks.append_new(decisions.where(~F.col("accepted")).select("request_id", "reason"),
+                     os.path.join(out, "create_order_rejects"), "request_id")
+    outlet = t.spark.read.parquet(order_path).select(F.col("id").alias("order_id"), "restaurant_id")
+    moved = I.stock_movement(t, I._dish_totals(t.spark.read.parquet(line_path).join(outlet, "order_id")))
+    sinks.write_table(I.updated_stock(t, moved, -1, as_of), os.path.join(out, "inventory_items"))
     return decisions
 
 
+def consume_inventory(t: Tables, out: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Store what accepted requests take from stock, and the stock table after it."""
+    used = sinks.write_table(I.consume_inventory(t), os.path.join(out, "stock_used"))
+    moved = used.select("inventory_item_id", F.col("quantity_used").alias("quantity"))
+    sinks.write_table(I.updated_stock(t, moved, -1, as_of), os.path.join(out, "inventory_items"))
+    return used
+
+
+def cancel_orders(t: Tables, out: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Store what newly cancelled orders return to stock, the stock table after it and the cancelled lines."""
+    cancelled = sinks.write_table(O.cancelled_order_ids(t), os.path.join(out, "cancelled_orders"))
+    returned = sinks.write_table(I.cancel_orders(t, cancelled), os.path.join(out, "stock_returned"))
+    moved = returned.select("inventory_item_id", F.col("quantity_returned").alias("quantity"))
+    sinks.write_table(I.updated_stock(t, moved, 1, as_of), os.path.join(out, "inventory_items"))
+    lines = set_status(t.order_items, "order_id", cancelled.withColumn("new_status", F.lit("cancelled")), as_of)
+    sinks.write_table(lines, os.path.join(out, "order_items"))
+    return returned
+
+
+def update_order_statuses(t: Tables, out: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Store the accepted status changes and the order table after them."""
+    changes = sinks.write_table(O.update_order_statuses(t), os.path.join(out, "status_changes"))
+    new = changes.select(F.col("order_id").alias("id"), F.col("status").alias("new_status"))
+    sinks.write_table(set_status(t.customer_orders, "id", new, as_of), os.path.join(out, "customer_orders"))
+    return changes
+
+
+def reorder_stock(t: Tables, out: str, as_of: str = DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
+    """Append the run date's purchase orders and their log rows, each once; return those of this run date."""
+    run_date = date_lit(parse_instant(as_of).date())
+    stored = []
+    for name, rows in (("purchase_orders", I.process_inventory_reorder(t, as_of)),
+                       ("inventory_logs", I.inventory_reorder_logs(t, as_of).withColumn("run_date", run_date))):
+        path = os.path.join(out, name)
+        sinks.append_new(rows, path, ["inventory_item_id", "run_date"])
+        stored.append(t.spark.read.parquet(path).where(F.col("run_date") == run_date))
+    return stored[0], stored[1].drop("run_date")
+
+
 def order_status_updates(t: Tables, out: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Apply status requests, write rejects, restock cancelled orders and cancel their lines."""
     per_request, per_order = O.status_decisions(t)
     result = O.order_status_updates(t)
-    changed = per_order.where(F.col("accepted_requests") > 0).select("order_id", F.col("status").alias("_new"))
-    orders = t.customer_orders.join(changed, F.col("id") == F.col("order_id"), "left")
-    hit = F.col("_new").isNotNull()
-    orders = orders.select(
-        *[
-            F.when(hit, F.col("_new")).otherwise(F.col("status")).alias("status") if c == "status"
-            else F.when(hit, ts_lit(as_of)).otherwise(F.col("updated_at")).alias("updated_at") if c == "updated_at"
-            else F.col(c)
-            for c in t.customer_orders.columns
-        ]
-    )
-    sinks.write_table(orders, os.path.join(out, "customer_orders"))
+    changed = per_order.where(F.col("accepted_requests") > 0).select(
+        F.col("order_id").alias("id"), F.col("status").alias("new_status"))
+    sinks.write_table(set_status(t.customer_orders, "id", changed, as_of), os.path.join(out, "customer_orders"))
     sinks.write_table(per_request.where(~F.col("accepted")), os.path.join(out, "update_status_rejects"))
     cancelled = per_order.where("cancelled").select("order_id")
     moved = I.stock_movement(t, I._dish_totals(I.cancelled_lines(t, cancelled)))
     sinks.write_table(I.updated_stock(t, moved, 1, as_of), os.path.join(out, "inventory_items"))
-    lines = t.order_items.join(cancelled.withColumn("_c", F.lit(True)), "order_id", "left")
-    lines = lines.select(
-        *[
-            F.when(F.col("_c"), F.lit("cancelled")).otherwise(F.col("status")).alias("status") if c == "status"
-            else F.when(F.col("_c"), ts_lit(as_of)).otherwise(F.col("updated_at")).alias("updated_at")
-            if c == "updated_at" else F.col(c)
-            for c in t.order_items.columns
-        ]
-    )
+    lines = set_status(t.order_items, "order_id", cancelled.withColumn("new_status", F.lit("cancelled")), as_of)
     sinks.write_table(lines, os.path.join(out, "order_items"))
     return result
 

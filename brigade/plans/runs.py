@@ -20,6 +20,7 @@ from brigade.operators import reports as R
 from brigade.operators import views as V
 from brigade.plans import jobs as J
 from brigade.session import run_folder
+from brigade.sources import sinks
 from brigade.sources.tables import Tables, read_table
 
 
@@ -27,6 +28,13 @@ def _t(spark: SparkSession, path: str) -> Tables:
     return Tables(spark, path)
 
 
+def _appended(rows: DataFrame, table: str, *key: str) -> DataFrame:
+    """Append ``rows`` to a stored table that holds each ``key`` once, and return that table."""
+    folder = run_folder(rows.sparkSession, table)
+    sinks.append_new(rows, folder, list(key))
+    return rows.sparkSession.read.parquet(folder)
+
+
 # views
 def daily_revenue(spark, path) -> DataFrame:
     return V.daily_revenue(_t(spark, path))
@@ -86,24 +94,24 @@ def generate_performance_report(spark, path) -> DataFrame:
 
 
 def daily_summaries(spark, path) -> DataFrame:
-    return R.daily_summaries(_t(spark, path))
+    return _appended(R.daily_summaries(_t(spark, path)), "daily_summaries", "restaurant_id", "summary_date")
 
 
 # stock
 def process_inventory_reorder(spark, path) -> DataFrame:
-    return I.process_inventory_reorder(_t(spark, path))
+    return J.reorder_stock(_t(spark, path), run_folder(spark, "reorder"))[0]
 
 
 def inventory_reorder_logs(spark, path) -> DataFrame:
-    return I.inventory_reorder_logs(_t(spark, path))
+    return J.reorder_stock(_t(spark, path), run_folder(spark, "reorder"))[1]
 
 
 def consume_inventory(spark, path) -> DataFrame:
-    return I.consume_inventory(_t(spark, path))
+    return J.consume_inventory(_t(spark, path), run_folder(spark, "consume"))
 
 
 def cancel_orders(spark, path) -> DataFrame:
-    return I.cancel_orders(_t(spark, path))
+    return J.cancel_orders(_t(spark, path), run_folder(spark, "cancel"))
 
 
 def ingredient_usage(spark, path) -> DataFrame:
@@ -112,23 +120,23 @@ def ingredient_usage(spark, path) -> DataFrame:
 
 # orders
 def create_orders(spark, path) -> DataFrame:
-    return O.create_orders(_t(spark, path))
+    return _appended(O.create_orders(_t(spark, path)), "orders", "request_id")
 
 
 def create_order_lines(spark, path) -> DataFrame:
-    return O.create_order_lines(_t(spark, path))
+    return _appended(O.create_order_lines(_t(spark, path)), "order_lines", "request_id", "position")
 
 
 def create_order_rejects(spark, path) -> DataFrame:
-    return O.create_order_rejects(_t(spark, path))
+    return _appended(O.create_order_rejects(_t(spark, path)), "order_rejects", "request_id")
 
 
 def update_order_statuses(spark, path) -> DataFrame:
-    return O.update_order_statuses(_t(spark, path))
+    return J.update_order_statuses(_t(spark, path), run_folder(spark, "status"))
 
 
 def update_order_status_rejects(spark, path) -> DataFrame:
-    return O.update_order_status_rejects(_t(spark, path))
+    return _appended(O.update_order_status_rejects(_t(spark, path)), "status_rejects", "request_id")
 
 
 def nearest_driver(spark, path) -> DataFrame:
@@ -136,7 +144,7 @@ def nearest_driver(spark, path) -> DataFrame:
 
 
 def dispatch_rejects(spark, path) -> DataFrame:
-    return D.dispatch_rejects(_t(spark, path))
+    return _appended(D.dispatch_rejects(_t(spark, path)), "dispatch_rejects", "request_id")
 
 
 # quality

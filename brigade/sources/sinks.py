@@ -66,7 +66,7 @@ def append_new(df: DataFrame, path: str, key: str | list[str]) -> DataFrame:
     spark = df.sparkSession
     keys = [key] if isinstance(key, str) else list(key)
     stored = read_or_empty(spark, path, df)
-    fresh = df.dropDuplicates(keys).join(stored.select(*keys), keys, "left_anti")
+    fresh = df.dropDuplicates(keys).join(stored.select(*keys), keys, "left_anti").select(*df.columns)
     staged = path.rstrip("/") + f"._staged-{uuid.uuid4().hex[:8]}"
     fresh.write.mode("overwrite").parquet(staged)
     fresh = spark.read.parquet(staged)

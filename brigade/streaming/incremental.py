@@ -32,6 +32,9 @@ from brigade.sources.schema import SCHEMAS
 from brigade.sources.tables import Tables
 
 STATUS_BUCKETS = 64
+DAILY_COLUMNS = "restaurant_id string, order_date date, total_orders long, total_revenue decimal(20,2), unique_customers long"
+HOURLY_COLUMNS = "restaurant_id string, window_start timestamp, orders long, delivered_revenue decimal(20,2)"
+STATE_COLUMNS = "order_id string, previous_status string, status string, accepted_requests long, last_accepted_at timestamp"
 
 
 def _stream(spark: SparkSession, source: str, table: str, files_per_trigger: int) -> DataFrame:
@@ -71,6 +74,11 @@ def _stage_append(df: DataFrame, path: str, partition_by: list[str]) -> DataFram
     return fresh
 
 
+def _result(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """What a stream keeps under ``path``; no rows when none of its input counted."""
+    return sinks.read_or_empty(spark, path, spark.createDataFrame([], columns))
+
+
 def _overwrite_parts(df: DataFrame, path: str, partition_by: list[str]) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
@@ -103,7 +111,7 @@ def streaming_daily_revenue(spark: SparkSession, source: str, restaurants: DataF
         _overwrite_parts(day, daily_path, ["order_date"])
 
     _run(_stream(spark, source, "customer_orders", files_per_trigger), handle, os.path.join(out, "_checkpoint"))
-    return daily_revenue_view(spark.read.parquet(daily_path), restaurants)
+    return daily_revenue_view(_result(spark, daily_path, DAILY_COLUMNS), restaurants)
 
 
 def daily_revenue_view(daily: DataFrame, restaurants: DataFrame) -> DataFrame:
@@ -134,7 +142,7 @@ def streaming_hourly_orders(spark: SparkSession, source: str, out: str, files_pe
         fresh = _fresh(rows, facts_path, "id", "order_date")
         _stage_append(fresh, facts_path, ["order_date"])
         touched = rows.select("order_date").distinct()
-        facts = batch.sparkSession.read.parquet(facts_path).join(F.broadcast(touched), "order_date", "left_semi")
+        facts = batch.sparkSession.read.schema(rows.schema).parquet(facts_path).join(F.broadcast(touched), "order_date", "left_semi")
         hourly = facts.groupBy("restaurant_id", "window_start", "order_date").agg(
             F.count(F.lit(1)).alias("orders"),
             F.coalesce(F.sum(F.when(F.col("status") == "delivered", F.col("total_amount"))), F.lit(0))
@@ -143,7 +151,7 @@ def streaming_hourly_orders(spark: SparkSession, source: str, out: str, files_pe
         _overwrite_parts(hourly, hourly_path, ["order_date"])
 
     _run(_stream(spark, source, "customer_orders", files_per_trigger), handle, os.path.join(out, "_checkpoint"))
-    return spark.read.parquet(hourly_path).select("restaurant_id", "window_start", "orders", "delivered_revenue")
+    return _result(spark, hourly_path, HOURLY_COLUMNS)
 
 
 # --- order intake ------------------------------------------------------------
@@ -164,12 +172,14 @@ def streaming_order_intake(spark: SparkSession, source: str, t: Tables, out: str
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("kind") == "create_order").withColumn("request_date", utc_date("request_time"))
         fresh = _fresh(rows, facts_path, "request_id", "request_date")
-        fresh = _stage_append(fresh, facts_path, ["request_date"]).drop("request_date")
-        bt = t.with_tables(order_requests=fresh)
+        fresh = sinks.write_table(fresh, facts_path + "._fresh")
+        bt = t.with_tables(order_requests=fresh.drop("request_date"))
         decided = O.create_orders(bt).withColumn("request_date", utc_date("order_time"))
         sinks.append_new(decided, orders_path, "request_id")
         sinks.append_new(O.create_order_lines(bt), lines_path, ["request_id", "position"])
         sinks.append_new(O.create_order_rejects(bt), rejects_path, "request_id")
+        # The log comes last: a request that it holds is skipped, so all that follows from it must be stored by then.
+        fresh.write.mode("append").partitionBy("request_date").parquet(facts_path)
 
     _run(_stream(spark, source, "order_requests", files_per_trigger), handle, os.path.join(out, "_checkpoint"))
     return spark.read.parquet(orders_path).drop("request_date")
@@ -194,16 +204,13 @@ def streaming_status_updates(spark: SparkSession, source: str, t: Tables, out: s
         fresh = _fresh(rows, facts_path, "request_id", "bucket")
         _stage_append(fresh, facts_path, ["bucket"])
         touched = rows.select("bucket").distinct()
-        reqs = batch.sparkSession.read.parquet(facts_path).join(F.broadcast(touched), "bucket", "left_semi")
+        reqs = batch.sparkSession.read.schema(rows.schema).parquet(facts_path).join(F.broadcast(touched), "bucket", "left_semi")
         bt = t.with_tables(order_requests=reqs.drop("bucket"))
         _, per_order = O.status_decisions(bt)
         state = per_order.withColumn("bucket", bucket)
         staged = state_path + "._staged"
         state.write.mode("overwrite").parquet(staged)
-        _overwrite_parts(batch.sparkSession.read.parquet(staged), state_path, ["bucket"])
+        _overwrite_parts(batch.sparkSession.read.schema(state.schema).parquet(staged), state_path, ["bucket"])
 
     _run(_stream(spark, source, "order_requests", files_per_trigger), handle, os.path.join(out, "_checkpoint"))
-    state = spark.read.parquet(state_path)
-    return state.where(F.col("accepted_requests") > 0).select(
-        "order_id", "previous_status", "status", "accepted_requests", "last_accepted_at"
-    )
+    return _result(spark, state_path, STATE_COLUMNS).where(F.col("accepted_requests") > 0)
