@@ -12,13 +12,17 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brigade.llm.arrays import utf8_slices
+from brigade.llm.words import Words, gram_hashes, hash_words
+
 # Customary short notices of each licence family.
 NOTICES = {
     "apache-2.0": [
@@ -56,16 +60,20 @@ NOTICES = {
 }
 UNKNOWN = "unknown"
 TRAINING_PARAGRAPHS = 6000
-WIDTH = 1 << 13
+WIDTH_BITS = 13
+WIDTH = 1 << WIDTH_BITS
 MOST_FALSE = 0.002
 LEAST_SHARE = 0.7
 WORD_GAP = r"[^\p{L}\p{N}]+"
+NEWLINE = 10
 
 
 class Scanner(NamedTuple):
-    features: PipelineModel
-    classifier: object
+    """``weights`` has a row per feature and a column per family; it is None if there was nothing to learn from."""
+
     families: list[str]
+    weights: np.ndarray | None
+    intercept: np.ndarray | None
     threshold: float
 
 
@@ -79,8 +87,43 @@ def paragraphs(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return lines.where(F.trim("body") != "")
 
 
+def hashed_features(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, Words]:
+    """The distinct words and word pairs of each line as (line, feature), and the lines' words.
+
+    Line ``i`` is ``data[starts[i]:starts[i + 1]]``. Pairs take the upper half of the features.
+    """
+    found = hash_words(data, starts)
+    line = np.repeat(np.arange(len(starts) - 1), np.diff(found.first))
+    bucket = lambda hashes: (hashes >> np.uint64(64 - WIDTH_BITS)).astype(np.int64)
+    single = line * 2 * WIDTH + bucket(found.hashes)
+    double = line[:-1] * 2 * WIDTH + WIDTH + bucket(gram_hashes(found.hashes, 2))
+    keys = np.unique(np.concatenate([single, double[line[1:] == line[:-1]]]))
+    return keys // (2 * WIDTH), keys % (2 * WIDTH), found
+
+
+def as_bytes(text: str) -> tuple[np.ndarray, np.ndarray]:
+    data = np.frombuffer(text.encode(), np.uint8)
+    return data, np.array([0, len(data)])
+
+
+@F.udf(VectorUDT())
+def feature_vector(body):
+    features = hashed_features(*as_bytes(body))[1]
+    return SparseVector(2 * WIDTH, features, np.ones(len(features)))
+
+
+def sampled_lines(lines: DataFrame, size: int) -> DataFrame:
+    """The different texts among ``size`` lines, those whose text and place have the smallest hashes.
+
+    The hashes alone are ranked, so long lines are never gathered.
+    """
+    lines = lines.withColumn("order", F.xxhash64("body", "doc_id", "paragraph"))
+    last = lines.select("order").orderBy("order").limit(size).agg(F.max("order")).first()[0]
+    return lines.where(F.col("order") <= F.lit(last)).select("body").distinct()
+
+
 def training_rows(lines: DataFrame, size: int) -> DataFrame:
-    """Labelled paragraphs made from ``size`` lines of the corpus (those with the smallest hash) and the notices.
+    """Labelled paragraphs made from a sample of ``size`` lines of the corpus and the notices.
 
     One line in two stays as it is and counts as unknown. The others get a
     notice that lost some words, or most of them and with that its family.
@@ -89,8 +132,7 @@ def training_rows(lines: DataFrame, size: int) -> DataFrame:
     notices = [(i, family, text) for i, (family, text) in enumerate((f, t) for f, all_of in NOTICES.items() for t in all_of)]
     table = spark.createDataFrame(notices, "pick int, family string, notice string")
     draw = lambda seed, *of: F.pmod(F.xxhash64(F.lit(seed), *of), F.lit(1000)) / 1000
-    chosen = lines.select("body").distinct().withColumn("order", F.xxhash64("body")).orderBy("order", "body").limit(size)
-    chosen = chosen.withColumn("pick", F.pmod("order", F.lit(2 * len(notices))).cast("int"))
+    chosen = sampled_lines(lines, size).withColumn("pick", F.pmod(F.xxhash64("body"), F.lit(2 * len(notices))).cast("int"))
     loss = F.when(draw(1, "body") < 0.2, 0.75).otherwise(0.15 * draw(2, "body"))
     some = chosen.join(F.broadcast(table), "pick", "left").withColumn("loss", loss)
     left = F.filter(words(F.col("notice")), lambda w, i: draw(3, F.col("body"), i) >= F.col("loss"))
@@ -106,50 +148,64 @@ def training_rows(lines: DataFrame, size: int) -> DataFrame:
 
 def train(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = TRAINING_PARAGRAPHS) -> Scanner:
     """Fit on at most ``size`` paragraphs; a corpus without any gives a scanner that finds nothing."""
-    rows = training_rows(paragraphs(docs, doc_id, text), size)
     families = [UNKNOWN, *NOTICES]
-    rows = rows.withColumn("label", F.array_position(F.lit(families), F.col("family")).cast("double") - 1).cache()
-    features = Pipeline(stages=[
-        RegexTokenizer(inputCol="body", outputCol="_words", pattern=WORD_GAP),
-        NGram(n=2, inputCol="_words", outputCol="_pairs"),
-        HashingTF(inputCol="_words", outputCol="_single", numFeatures=WIDTH, binary=True),
-        HashingTF(inputCol="_pairs", outputCol="_double", numFeatures=WIDTH, binary=True),
-        VectorAssembler(inputCols=["_single", "_double"], outputCol="_features"),
-    ]).fit(rows)
+    rows = training_rows(paragraphs(docs, doc_id, text), size).select(
+        "held_back", (F.array_position(F.lit(families), F.col("family")) - 1).cast("double").alias("label"),
+        feature_vector("body").alias("features")).cache()
     known = rows.where("NOT held_back")
     if known.select("label").distinct().count() < len(families):
-        return Scanner(features, None, families, 1.0)
-    model = LogisticRegression(featuresCol="_features", probabilityCol="_chances", rawPredictionCol="_raw", predictionCol="_guess",
-                               family="multinomial", maxIter=40, regParam=1e-3).fit(features.transform(known))
-    false = model.transform(features.transform(rows.where(F.col("held_back") & (F.col("family") == UNKNOWN))))
-    edge = false.agg(F.percentile(1 - vector_to_array("_chances")[0], F.lit(1 - MOST_FALSE))).first()[0]
+        return Scanner(families, None, None, 1.0)
+    model = LogisticRegression(family="multinomial", maxIter=40, regParam=1e-3).fit(known)
+    false = model.transform(rows.where("held_back AND label = 0"))
+    edge = false.agg(F.percentile(1 - vector_to_array("probability")[0], F.lit(1 - MOST_FALSE))).first()[0]
     rows.unpersist()
-    return Scanner(features, model, families, max(0.5, edge or 0.5))
+    weights = np.ascontiguousarray(model.coefficientMatrix.toArray().T, np.float32)
+    return Scanner(families, weights, model.interceptVector.toArray(), max(0.5, edge or 0.5))
+
+
+def family_chances(line: np.ndarray, feature: np.ndarray, n_lines: int, scanner: Scanner) -> np.ndarray:
+    """The probability of each family for each line."""
+    raw = np.tile(scanner.intercept, (n_lines, 1))
+    if len(line):
+        first = np.flatnonzero(np.diff(line, prepend=-1))
+        raw[line[first]] += np.add.reduceat(scanner.weights[feature], first, axis=0, dtype=np.float64)
+    odds = np.exp(raw - raw.max(axis=1, keepdims=True))
+    return odds / odds.sum(axis=1, keepdims=True)
+
+
+def find_notices(data: np.ndarray, offsets: np.ndarray, scanner: Scanner, wanted: dict[str, list[np.ndarray]]) -> list[list[dict]]:
+    """The notices of each text; ``wanted`` holds the hashed words of every family's notices."""
+    out = [[] for _ in offsets[1:]]
+    starts = np.unique(np.concatenate([offsets, np.flatnonzero(data == NEWLINE) + 1]))
+    line, feature, found = hashed_features(data, starts)
+    chances = family_chances(line, feature, len(starts) - 1, scanner)
+    believed = (1 - chances[:, 0] >= scanner.threshold) & (np.diff(found.first) > 0)
+    for i in np.flatnonzero(believed):
+        family = scanner.families[1 + int(chances[i, 1:].argmax())]
+        words_here = found.hashes[found.first[i]:found.first[i + 1]]
+        share = max(float(np.isin(notice, words_here).mean()) for notice in wanted[family])
+        if share >= LEAST_SHARE:
+            of = int(np.searchsorted(offsets, starts[i], "right")) - 1
+            paragraph = int(i - np.searchsorted(starts, offsets[of]))
+            out[of].append({"paragraph": paragraph, "family": family, "score": float(1 - chances[i, 0]), "share": share})
+    return out
 
 
 def scan(docs: DataFrame, scanner: Scanner, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document ``doc_id`` and ``notices``: paragraph number, family, score and share of a notice's words, in order.
 
-    Documents without a notice, null and empty texts get an empty list. Rows
-    that share an id share their notices.
+    Documents without a notice, null and empty texts get an empty list. Every
+    row is scanned by itself, also if rows share an id.
     """
-    lines = paragraphs(docs, doc_id, text)
-    ids = docs.select(F.col(doc_id).alias("doc_id"))
     kind = "array<struct<paragraph: int, family: string, score: double, share: double>>"
-    if scanner.classifier is None:
-        return ids.withColumn("notices", F.expr(f"CAST(array() AS {kind})"))
-    found = scanner.classifier.transform(scanner.features.transform(lines)).withColumn("_p", vector_to_array("_chances"))
-    best = F.array_max(F.slice("_p", 2, len(scanner.families) - 1))
-    found = found.select("doc_id", "paragraph", "_words", (1 - F.col("_p")[0]).alias("score"),
-                         F.lit(scanner.families)[F.array_position("_p", best).cast("int") - 1].alias("family"))
-    found = found.where(F.col("score") >= scanner.threshold)
-    notices = [(family, t) for family, all_of in NOTICES.items() for t in all_of]
-    table = docs.sparkSession.createDataFrame(notices, "family string, notice string").select(
-        "family", F.array_distinct(words(F.col("notice"))).alias("wanted"))
-    table = table.groupBy("family").agg(F.collect_list("wanted").alias("all_wanted"))
-    share = F.array_max(F.transform("all_wanted", lambda w: F.size(F.array_intersect(w, F.col("_words"))) / F.size(w)))
-    sure = found.join(F.broadcast(table), "family").withColumn("share", share).where(F.col("share") >= LEAST_SHARE)
-    per_doc = sure.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("paragraph", "family", "score", "share"))).alias("notices"))
-    per_doc = per_doc.withColumnRenamed("doc_id", "_id")
-    return ids.join(per_doc, F.col("doc_id").eqNullSafe(F.col("_id")), "left").select(
-        "doc_id", F.coalesce("notices", F.expr(f"CAST(array() AS {kind})")).alias("notices"))
+    if scanner.weights is None:
+        return docs.select(F.col(doc_id).alias("doc_id"), F.expr(f"CAST(array() AS {kind})").alias("notices"))
+    wanted = {family: [np.unique(hash_words(*as_bytes(t)).hashes) for t in all_of] for family, all_of in NOTICES.items()}
+    shared = docs.sparkSession.sparkContext.broadcast((scanner, wanted))
+    arrow_kind = pa.list_(pa.struct([("paragraph", pa.int32()), ("family", pa.string()), ("score", pa.float64()), ("share", pa.float64())]))
+
+    @F.arrow_udf(kind)
+    def notices(texts: pa.Array) -> pa.Array:
+        return pa.array([found for part in utf8_slices(texts) for found in find_notices(*part, *shared.value)], arrow_kind)
+
+    return docs.select(F.col(doc_id).alias("doc_id"), notices(F.col(text)).alias("notices"))

@@ -157,6 +157,9 @@ def test_licence_notices_are_named(spark, sf01):
         total += 1
         right += wanted == {n.family for n in row.notices}
     assert right / total > 0.99
-    made_up = documents(spark, ["intro\nReleased under the MIT License.", "the MIT students released a film", None, ""])
+    made_up = documents(spark, ["intro\nReleased under the MIT License.", "the MIT students released a film",
+                               "\r\n\n" + "é word " * 9000 + "\n \nLicensed under CC BY-NC 4.0.\n", *ODD_TEXTS])
     found = {r.doc_id: [(n.paragraph, n.family) for n in r.notices] for r in license_scan.scan(made_up, scanner).collect()}
-    assert found == {0: [(1, "mit")], 1: [], 2: [], 3: []}
+    assert found == {0: [(1, "mit")], 1: [], 2: [(4, "cc-by-nc")]} | {3 + i: [] for i in range(len(ODD_TEXTS))}
+    nothing = license_scan.train(made_up.limit(0))
+    assert [r.notices for r in license_scan.scan(made_up.limit(1), nothing).collect()] == [[]]
