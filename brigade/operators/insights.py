@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brigade.functions.columns import (
@@ -22,6 +22,7 @@ from brigade.functions.columns import (
     minutes_between,
     month_start,
     percent,
+    ratio,
     span_micros,
     ts_lit,
     utc_date,
@@ -129,7 +130,7 @@ FROM e GROUP BY 1, 2, 3
 
 def order_total_reconciliation(t: Tables) -> DataFrame:
     """Orders whose stored total differs from the sum of their lines."""
-    lines = t.order_items.groupBy("order_id").agg(
+    lines = t.lines_by_order().groupBy("order_id").agg(
         F.sum(F.col("quantity") * F.col("unit_price")).cast("decimal(20,2)").alias("line_total"),
         F.count(F.lit(1)).alias("lines"),
     )
@@ -471,7 +472,7 @@ def dish_pair_affinity(t: Tables, min_orders: int = 20) -> DataFrame:
     frequent dishes inside one basket are formed, and adaptive execution splits
     an oversized basket across tasks.
     """
-    baskets = t.order_items.select("order_id", "menu_item_id").distinct()
+    baskets = t.lines_by_order().select("order_id", "menu_item_id").distinct()
     dish_orders = baskets.groupBy("menu_item_id").agg(F.count(F.lit(1)).alias("n"))
     frequent = dish_orders.where(F.col("n") >= min_orders).select("menu_item_id")
     cut = baskets.join(frequent, "menu_item_id", "left_semi")
@@ -505,3 +506,30 @@ SELECT p.dish_a, p.dish_b, p.pair_orders, p.pair_orders::DOUBLE / t.T AS support
        (p.pair_orders::DOUBLE / t.T) / ((na.n::DOUBLE / t.T) * (nb.n::DOUBLE / t.T)) AS lift
 FROM p JOIN n na ON na.menu_item_id = p.dish_a JOIN n nb ON nb.menu_item_id = p.dish_b, t
 """
+
+
+def customer_demographics(t: Tables) -> DataFrame:
+    """What customers buy by home city, stated diet and cuisine, over delivered orders.
+
+    Orders are summed per customer and cuisine first, so a customer with very
+    many orders is one row per cuisine when homes and diets are looked up.
+    """
+    cuisines = t.restaurants.select(F.col("id").alias("restaurant_id"), "cuisine_type")
+    people = t.customers.select(F.col("id").alias("customer_id"), F.get_json_object("address", "$.city").alias("city"),
+                                F.get_json_object("preferences", "$.diet").alias("diet"))
+    bought = delivered_orders(t).join(cuisines, "restaurant_id").groupBy("customer_id", "cuisine_type").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("revenue"))
+    groups = bought.join(people, "customer_id").groupBy("city", "diet", "cuisine_type").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("orders").alias("orders"),
+        F.sum("revenue").cast("decimal(20,2)").alias("revenue"))
+    return groups.withColumn("revenue_share", ratio(F.col("revenue"), F.sum("revenue").over(Window.partitionBy("city", "diet"))))
+
+
+CUSTOMER_DEMOGRAPHICS_SQL = """
+WITH o AS (SELECT DISTINCT * FROM customer_orders), g AS (
+  SELECT c.address ->> '$.city' AS city, c.preferences ->> '$.diet' AS diet, r.cuisine_type,
+         COUNT(DISTINCT c.id) AS customers, COUNT(*) AS orders, SUM(o.total_amount) AS revenue
+  FROM o JOIN customers c ON c.id = o.customer_id JOIN restaurants r ON r.id = o.restaurant_id
+  WHERE o.status = 'delivered' GROUP BY 1, 2, 3)
+SELECT *, revenue::DOUBLE / NULLIF(SUM(revenue) OVER (PARTITION BY city, diet), 0)::DOUBLE AS revenue_share FROM g
+"""

@@ -183,7 +183,7 @@ def generate_performance_report(t: Tables, start=DEFAULT_DAY, end=DEFAULT_DAY,
         percent(F.count_if(F.col("rating") >= 4), F.count(F.lit(1))).alias("satisfaction_rate"),
     )
     period_orders = orders.select(F.col("id").alias("order_id"), "restaurant_id")
-    per_order_lines = t.order_items.groupBy("order_id").agg(
+    per_order_lines = t.lines_by_order().groupBy("order_id").agg(
         F.sum(span_micros("updated_at", "created_at")).alias("prep"),
         F.count(span_micros("updated_at", "created_at")).alias("prep_n"),
     )

@@ -16,8 +16,10 @@ from brigade.operators import inventory as I
 from brigade.operators import models as M
 from brigade.operators import orders as O
 from brigade.operators import quality as Q
+from brigade.operators import recipes as C
 from brigade.operators import reports as R
 from brigade.operators import views as V
+from brigade.operators import workload as W
 from brigade.plans import jobs as J
 from brigade.session import run_folder
 from brigade.sources import sinks
@@ -118,6 +120,14 @@ def ingredient_usage(spark, path) -> DataFrame:
     return I.ingredient_usage(_t(spark, path))
 
 
+def food_cost_variance(spark, path) -> DataFrame:
+    return C.food_cost_variance(_t(spark, path))
+
+
+def stock_expiry_waste(spark, path) -> DataFrame:
+    return C.stock_expiry_waste(_t(spark, path))
+
+
 # orders
 def create_orders(spark, path) -> DataFrame:
     return _appended(O.create_orders(_t(spark, path)), "orders", "request_id")
@@ -225,6 +235,18 @@ def review_response_backlog(spark, path) -> DataFrame:
     return N.review_response_backlog(_t(spark, path))
 
 
+def customer_demographics(spark, path) -> DataFrame:
+    return N.customer_demographics(_t(spark, path))
+
+
+def driver_utilisation(spark, path) -> DataFrame:
+    return W.driver_utilisation(_t(spark, path))
+
+
+def kitchen_load_by_hour(spark, path) -> DataFrame:
+    return W.kitchen_load_by_hour(_t(spark, path))
+
+
 def customer_cohort_retention(spark, path) -> DataFrame:
     return N.customer_cohort_retention(_t(spark, path))
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brigade.sources.schema import KEYS, SCHEMAS, VOLUME_TABLES
+from brigade.sources.schema import REPEATING, SCHEMAS
 
 
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -45,14 +45,14 @@ def load_tables(spark: SparkSession, path: str, fmt: str = "parquet") -> "Tables
 
 
 def one_copy(df: DataFrame, name: str) -> DataFrame:
-    """Keep one copy of each repeated row of a volume table.
+    """Keep one copy of each repeated row.
 
     Rows of these tables that share a key are identical copies, so keeping one
     row per key equals dropping identical rows, and hashes one column instead
     of all of them. The aggregate it plans keeps only the columns later used.
     """
-    if name in VOLUME_TABLES:
-        return df.dropDuplicates([KEYS[name]])
+    if name in REPEATING:
+        return df.dropDuplicates(REPEATING[name])
     return df
 
 
@@ -100,6 +100,16 @@ class Tables:
             return self._override[name].where(condition)
         return one_copy(self.raw(name).where(condition), name)
 
+    def lines_by_order(self) -> DataFrame:
+        """Order lines, one copy each, partitioned by order.
+
+        Copies share their order too, so dropping them, grouping by order and
+        joining orders all work on this one shuffle.
+        """
+        if "order_items" in self._override:
+            return self._override["order_items"]
+        return self.raw("order_items").repartition("order_id").dropDuplicates(["order_id", "id"])
+
     def with_tables(self, **frames: DataFrame) -> "Tables":
         """A bundle where the given tables are replaced (already de-duplicated)."""
         merged = {**self._override, **frames}

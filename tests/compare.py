@@ -12,6 +12,7 @@ import duckdb
 TABLES = (
     "restaurants", "menu_items", "inventory_items", "staff", "driver_locations", "customers", "customer_orders",
     "order_items", "deliveries", "reviews", "expenses", "order_requests",
+    "menu_item_ingredients", "driver_shifts",
 )
 
 
