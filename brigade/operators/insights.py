@@ -42,14 +42,14 @@ def _with_total(df: DataFrame, total: DataFrame) -> DataFrame:
 
 # --- sketches ---------------------------------------------------------------
 
-def approx_daily_unique_customers(t: Tables, rsd: float = 0.01) -> DataFrame:
-    """Distinct customers per outlet and day estimated with HyperLogLog++."""
+def approx_daily_unique_customers(t: Tables, lg_size: int = 14) -> DataFrame:
+    """Distinct customers per outlet and day, estimated with sketches that stay small for small groups."""
     return (
         delivered_orders(t)
         .groupBy("restaurant_id", utc_date("order_time").alias("order_date"))
         .agg(
             F.count(F.lit(1)).alias("orders"),
-            F.approx_count_distinct("customer_id", rsd).alias("est_customers"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_size)).alias("est_customers"),
         )
     )
 
@@ -77,7 +77,7 @@ def approx_top_dishes(t: Tables, share: float = 0.01) -> DataFrame:
     map-side into a handful of rows per partition; the counts are exact.
     """
     per_dish = t.order_items.groupBy("menu_item_id").agg(F.count(F.lit(1)).alias("est_lines"))
-    total = t.order_items.agg(F.count(F.lit(1)).alias("L"))
+    total = per_dish.agg(F.sum("est_lines").alias("L"))
     return _with_total(per_dish, total).where(F.col("est_lines") >= F.col("L") * F.lit(share)).select(
         "menu_item_id", "est_lines"
     )
@@ -130,7 +130,7 @@ FROM e GROUP BY 1, 2, 3
 
 def order_total_reconciliation(t: Tables) -> DataFrame:
     """Orders whose stored total differs from the sum of their lines."""
-    lines = t.lines_by_order().groupBy("order_id").agg(
+    lines = t.by_order("order_items").groupBy("order_id").agg(
         F.sum(F.col("quantity") * F.col("unit_price")).cast("decimal(20,2)").alias("line_total"),
         F.count(F.lit(1)).alias("lines"),
     )
@@ -472,7 +472,7 @@ def dish_pair_affinity(t: Tables, min_orders: int = 20) -> DataFrame:
     frequent dishes inside one basket are formed, and adaptive execution splits
     an oversized basket across tasks.
     """
-    baskets = t.lines_by_order().select("order_id", "menu_item_id").distinct()
+    baskets = t.by_order("order_items").select("order_id", "menu_item_id").distinct()
     dish_orders = baskets.groupBy("menu_item_id").agg(F.count(F.lit(1)).alias("n"))
     frequent = dish_orders.where(F.col("n") >= min_orders).select("menu_item_id")
     cut = baskets.join(frequent, "menu_item_id", "left_semi")

@@ -183,11 +183,11 @@ def generate_performance_report(t: Tables, start=DEFAULT_DAY, end=DEFAULT_DAY,
         percent(F.count_if(F.col("rating") >= 4), F.count(F.lit(1))).alias("satisfaction_rate"),
     )
     period_orders = orders.select(F.col("id").alias("order_id"), "restaurant_id")
-    per_order_lines = t.lines_by_order().groupBy("order_id").agg(
+    per_order_lines = t.by_order("order_items", period_orders).groupBy("order_id").agg(
         F.sum(span_micros("updated_at", "created_at")).alias("prep"),
         F.count(span_micros("updated_at", "created_at")).alias("prep_n"),
     )
-    per_order_deliveries = t.deliveries.groupBy("order_id").agg(
+    per_order_deliveries = t.by_order("deliveries", period_orders).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.count_if((F.col("status") == "delivered")
                    & (F.col("actual_delivery_time") <= F.col("estimated_delivery_time"))).alias("on_time"),

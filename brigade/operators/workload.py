@@ -15,7 +15,7 @@ def kitchen_load_by_hour(t: Tables) -> DataFrame:
     outlets = t.restaurants.select(
         F.col("id").alias("restaurant_id"),
         F.coalesce(F.aggregate(kitchens, F.lit(0).cast("long"), lambda a, b: a + b), F.lit(0)).alias("capacity"))
-    per_order = t.lines_by_order().groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
+    per_order = t.by_order("order_items").groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
     orders = t.customer_orders.select(F.col("id").alias("order_id"), "restaurant_id", utc_hour_start("order_time").alias("hour_start"))
     hours = orders.join(per_order, "order_id").groupBy("restaurant_id", "hour_start").agg(F.sum("n").alias("lines"))
     load = ratio(F.col("lines"), F.col("capacity"))

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from brigade.functions.columns import date_lit, parse_day, parse_instant, ts_lit
 from brigade.operators import dispatch as D
@@ -338,3 +340,23 @@ def archive_orders(t: Tables, out: str, day="2025-06-30", restaurant_id: str | N
     return t.spark.read.parquet(os.path.join(out, "order_archive")).join(moving.select("id"), "id", "left_semi").select(
         *moving.columns
     )
+
+
+def load_csv_exports(spark: SparkSession, exports: str, out: str) -> DataFrame:
+    """Store CSV exports of all tables with their declared types, every row and value kept, and count what they hold.
+
+    One row per table: rows, null cells, characters of its text columns and
+    entries of its list columns, measured on the stored table.
+    """
+    counts = []
+    for name, schema in SCHEMAS.items():
+        read_table(spark, exports, name, "csv").write.parquet(f"{out}/{name}.parquet")
+        total = lambda cells: F.coalesce(F.sum(sum(cells, F.lit(0).cast("long"))), F.lit(0))
+        of = lambda kind: [f.name for f in schema.fields if isinstance(f.dataType, kind)]
+        counts.append(read_table(spark, out, name).agg(
+            F.count(F.lit(1)).alias("row_count"),
+            total(F.col(c).isNull().cast("int") for c in schema.names).alias("null_cells"),
+            total(F.coalesce(F.char_length(c), F.lit(0)) for c in of(T.StringType)).alias("text_chars"),
+            total(F.coalesce(F.size(F.coalesce(c, F.array())), F.lit(0)) for c in of(T.ArrayType)).alias("list_entries"),
+        ).select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, counts)

@@ -90,9 +90,10 @@ TABLES = tuple(SCHEMAS)
 # The key column of each table: its first column.
 KEYS = {name: schema.fields[0].name for name, schema in SCHEMAS.items()}
 
-# Recipes and driver shifts are known by two columns together.
+# Recipes, driver shifts and position reports are known by two columns together.
 SCHEMAS["menu_item_ingredients"] = _struct(("menu_item_id", S), ("inventory_item_id", S), ("amount", T.DecimalType(10, 4)))
 SCHEMAS["driver_shifts"] = _struct(("driver_id", S), ("shift_start", TS), ("shift_end", TS))
+SCHEMAS["driver_positions"] = _struct(("driver_id", S), ("recorded_at", TS), ("location", POINT), ("status", S))
 
 # Tables whose exports may repeat a row, with their keys; rows that share a key
 # are identical copies, so one copy per key is kept.
@@ -100,6 +101,7 @@ REPEATING = {name: [KEYS[name]] for name in (
     "customer_orders", "order_items", "deliveries", "reviews", "expenses", "order_requests")} | {
     "menu_item_ingredients": ["menu_item_id", "inventory_item_id"],
     "driver_shifts": ["driver_id", "shift_start"],
+    "driver_positions": ["driver_id", "recorded_at"],
 }
 
 # Columns that must never be null (the declared NOT NULL columns).

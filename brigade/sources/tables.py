@@ -20,8 +20,10 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     """Scan one table with its declared schema.
 
     ``path`` is a folder holding ``<name>.parquet`` (or ``<name>.csv``) files or
-    folders. CSV carries nested columns as JSON text, decoded into the
-    declared struct and array types.
+    folders. CSV files have a header line that must name the declared columns,
+    double the quotes inside quoted fields, leave nulls empty and quote empty
+    text. Nested columns are JSON text, decoded into the declared struct and
+    array types. A value that doesn't fit its type stops the job.
     """
     schema = SCHEMAS[name]
     location = os.path.join(path, f"{name}.{fmt}")
@@ -31,10 +33,12 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
         nested = {f.name for f in schema.fields if isinstance(f.dataType, (T.StructType, T.ArrayType))}
         flat = T.StructType([T.StructField(f.name, T.StringType() if f.name in nested else f.dataType, True)
                              for f in schema.fields])
-        df = spark.read.schema(flat).option("header", "true").option("multiLine", "true").option("escape", '"').csv(location)
+        # An empty field is read as this mark, so that it differs from quoted empty text.
+        df = spark.read.schema(flat).csv(location, header=True, enforceSchema=False, multiLine=True, escape='"',
+                                         nullValue="\u0000", emptyValue="", mode="FAILFAST")
         for field in schema.fields:
             if field.name in nested:
-                df = df.withColumn(field.name, F.from_json(field.name, field.dataType))
+                df = df.withColumn(field.name, F.from_json(field.name, field.dataType, {"mode": "FAILFAST"}))
         return df.select(*schema.fieldNames())
     raise ValueError(f"unsupported format {fmt!r}")
 
@@ -100,15 +104,19 @@ class Tables:
             return self._override[name].where(condition)
         return one_copy(self.raw(name).where(condition), name)
 
-    def lines_by_order(self) -> DataFrame:
-        """Order lines, one copy each, partitioned by order.
+    def by_order(self, name: str, orders: DataFrame | None = None) -> DataFrame:
+        """Rows of a table that belong to orders, one copy each, partitioned by order.
 
         Copies share their order too, so dropping them, grouping by order and
-        joining orders all work on this one shuffle.
+        joining orders all work on one shuffle. With ``orders``, only rows of
+        those orders (column ``order_id``) are kept, before anything else.
         """
-        if "order_items" in self._override:
-            return self._override["order_items"]
-        return self.raw("order_items").repartition("order_id").dropDuplicates(["order_id", "id"])
+        rows = self.raw(name)
+        if orders is not None:
+            rows = rows.join(orders.select("order_id"), "order_id", "left_semi")
+        if name in self._override:
+            return rows
+        return (rows.repartition("order_id") if orders is None else rows).dropDuplicates(["order_id", "id"])
 
     def with_tables(self, **frames: DataFrame) -> "Tables":
         """A bundle where the given tables are replaced (already de-duplicated)."""

@@ -60,3 +60,15 @@ def test_forecast_leaves_out_unfinished_days(spark):
     rows = models.daily_order_forecast(t).collect()
     assert len(rows) == 7 and all(r.predicted_orders == pytest.approx(2) for r in rows)
     assert min(r.forecast_date for r in rows).isoformat() == "2025-06-30"
+
+
+def test_csv_header_must_name_the_declared_columns(spark, tmp_path):
+    (tmp_path / "driver_shifts.csv").write_text("driver_id,shift_end,shift_start\nd1,2025-06-01T12:00:00Z,2025-06-01T04:00:00Z\n")
+    with pytest.raises(Exception, match="header"):
+        read_table(spark, str(tmp_path), "driver_shifts", "csv").collect()
+
+
+def test_csv_tells_nulls_from_empty_text(spark, tmp_path):
+    (tmp_path / "driver_locations.csv").write_text('driver_id,location,status,updated_at\n" a\n""b""",,"",2025-06-01T12:00:00.000001Z\n')
+    row = read_table(spark, str(tmp_path), "driver_locations", "csv").first()
+    assert (row.driver_id, row.location, row.status, row.updated_at.microsecond) == (' a\n"b"', None, "", 1)

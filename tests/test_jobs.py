@@ -14,6 +14,7 @@ from brigade.operators import dispatch as D
 from brigade.operators import inventory as I
 from brigade.operators import orders as O
 from brigade.operators import quality as Q
+from brigade.operators import reports as R
 from brigade.sources.schema import SCHEMAS
 from brigade.sources.tables import Tables
 
@@ -242,3 +243,31 @@ def test_review_model_separates_held_out_reviews(spark, sf01):
     wins = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
     assert wins / (len(pos) * len(neg)) >= 0.75
     assert all(0.0 <= s <= 1.0 for s, _ in rows)
+
+
+def test_performance_report_sections(spark):
+    """Two orders in the period (one delivered twice), one before it, and an outlet where nothing happened."""
+    order = lambda i, day, total: {"id": i, "restaurant_id": "r", "customer_id": "c", "order_time": ts(day), "total_amount": Decimal(total)}
+    line = lambda i, o, minutes: {"id": i, "order_id": o, "created_at": ts(2), "updated_at": ts(2, 12, minutes)}
+    trip = lambda i, o, status, late: {"id": i, "order_id": o, "status": status, "estimated_delivery_time": ts(2, 13),
+                                       "actual_delivery_time": ts(2, 13, late)}
+    t = bundle(
+        spark, restaurants=[{"id": "r"}, {"id": "idle"}],
+        customer_orders=[order("a", 2, "30"), order("b", 3, "10"), order("old", 1, "99")],
+        order_items=[line("1", "a", 10), line("2", "b", 40), line("3", "old", 59)],
+        deliveries=[trip("1", "a", "failed", 0), trip("2", "a", "delivered", 0), trip("3", "b", "delivered", 5), trip("4", "old", "delivered", 0)],
+        reviews=[{"id": "1", "order_id": "old", "rating": 5, "review_date": ts(2)}, {"id": "2", "order_id": "a", "rating": 2, "review_date": ts(3)}],
+        inventory_items=[{"id": "1", "restaurant_id": "r", "quantity": Decimal(5), "reorder_level": Decimal(10)},
+                         {"id": "2", "restaurant_id": "r", "quantity": Decimal(5), "reorder_level": Decimal(0)}],
+        expenses=[{"id": "1", "restaurant_id": "r", "category": "rent", "amount": Decimal(8), "date": dt.date(2025, 6, 2)}])
+    found = {r.restaurant_id: json.loads(r.report_data) for r in R.generate_performance_report(t, "2025-06-02", "2025-06-03").collect()}
+    assert found["r"] == {
+        "period": {"start_date": "2025-06-02", "end_date": "2025-06-03"},
+        "revenue": {"total_revenue": 40, "total_orders": 2, "unique_customers": 1, "avg_order_value": 20},
+        "customer_satisfaction": {"avg_rating": 3.5, "satisfaction_rate": 50},
+        "operations": {"avg_preparation_time": 20, "on_time_delivery_rate": pytest.approx(100 / 3)},
+        "inventory": {"low_stock_items": 1, "avg_stock_level": 50},
+        "expenses": {"total_expenses": 8, "staff_expenses": 0, "inventory_expenses": 0, "profit_margin": 80},
+    }
+    assert found["idle"]["revenue"] == {"total_revenue": None, "total_orders": 0, "unique_customers": 0, "avg_order_value": None}
+    assert found["idle"]["expenses"] == {"total_expenses": None, "staff_expenses": None, "inventory_expenses": None, "profit_margin": None}
