@@ -162,7 +162,12 @@ def training_rows(docs: DataFrame, doc_id: str = "doc_id") -> Column:
 
 def drop_unidentified(docs: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id",
                       min_score: float = 0.0) -> DataFrame:
-    """The documents whose language can be told with at least ``min_score``, columns unchanged."""
+    """The documents whose language can be told with at least ``min_score``, columns unchanged.
+
+    If no text has a label to learn from, no language can be told, and every document with a letter stays.
+    """
     model = train(docs.where(training_rows(docs, doc_id)), text, lang)
+    if not model.languages:
+        return docs.where(F.col(text).rlike(r"\p{L}"))
     found = predict(docs, model, text, into="_language")
     return found.where((F.col("_language.lang") != UNKNOWN) & (F.col("_language.score") >= min_score)).drop("_language")

@@ -107,6 +107,12 @@ def test_language_filter_keeps_clean_documents(spark, sf01):
     assert kept.columns == docs.columns and kept.count() == docs.count()
 
 
+def test_language_filter_without_labels_keeps_texts_with_a_letter(spark):
+    docs = documents(spark, ["one text", "12 !!", None, "", "漢字", "é"]).withColumn("lang", F.lit(None).cast("string"))
+    kept = language_id.drop_unidentified(docs)
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {0, 4, 5}
+
+
 def test_token_counts_equal_the_tokenizer(spark, sf01):
     file = os.path.join(TOKENIZERS, "word_bpe_49k.json")
     tokenizer = token_counts._tokenizer(open(file, encoding="utf-8").read())
