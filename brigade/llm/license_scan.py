@@ -6,6 +6,10 @@ damaged and set between other words in many ways, against ordinary paragraphs
 of the corpus and scraps of notices too small to tell anything. The score from
 which a family is believed is set on rows held back from training. A believed
 paragraph must also hold most words of one of its family's notices.
+
+Every line is a paragraph. A notice wrapped over several lines is found by its
+words: runs of neighbouring lines that together hold most of a notice's words
+are scored like a paragraph.
 """
 
 from __future__ import annotations
@@ -173,35 +177,107 @@ def family_chances(line: np.ndarray, feature: np.ndarray, n_lines: int, scanner:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def find_notices(data: np.ndarray, offsets: np.ndarray, scanner: Scanner, wanted: dict[str, list[np.ndarray]]) -> list[list[dict]]:
-    """The notices of each text; ``wanted`` holds the hashed words of every family's notices."""
-    out = [[] for _ in offsets[1:]]
-    starts = np.unique(np.concatenate([offsets, np.flatnonzero(data == NEWLINE) + 1]))
+class Wanted(NamedTuple):
+    """The words of all notices: ``words`` sorted, and the bits that each has in every notice's mask."""
+
+    words: np.ndarray
+    bits: np.ndarray
+    sizes: np.ndarray
+    families: np.ndarray
+
+
+def wanted_words() -> Wanted:
+    notices = [(family, np.unique(hash_words(*as_bytes(t)).hashes)) for family, all_of in NOTICES.items() for t in all_of]
+    known = np.unique(np.concatenate([words for _, words in notices]))
+    bits = np.zeros((len(known), len(notices)), np.uint64)
+    for i, (_, words) in enumerate(notices):
+        bits[np.searchsorted(known, words), i] = np.uint64(1) << np.arange(len(words), dtype=np.uint64)
+    return Wanted(known, bits, np.array([len(words) for _, words in notices]), np.array([family for family, _ in notices]))
+
+
+def notice_masks(found: Words, wanted: Wanted) -> np.ndarray:
+    """For each line and notice, which of the notice's words the line holds."""
+    masks = np.zeros((len(found.first) - 1, len(wanted.sizes)), np.uint64)
+    at = np.minimum(np.searchsorted(wanted.words, found.hashes), len(wanted.words) - 1)
+    hit = np.flatnonzero(wanted.words[at] == found.hashes)
+    if len(hit):
+        line = np.searchsorted(found.first, hit, "right") - 1
+        first = np.flatnonzero(np.diff(line, prepend=-1))
+        masks[line[first]] = np.bitwise_or.reduceat(wanted.bits[at[hit]], first, axis=0)
+    return masks
+
+
+def wrapped_runs(masks: np.ndarray, n_words: np.ndarray, text_of: np.ndarray, taken: np.ndarray, wanted: Wanted) -> np.ndarray:
+    """Runs (first line, last line) that hold most words of a notice, and fewer without either end.
+
+    A run stays in one text and has no line without words and none that is ``taken``. The
+    lines between its ends hold at most twice as many words as the notice.
+    """
+    share = lambda of: np.bitwise_count(of) / wanted.sizes
+    usable = (n_words > 0) & ~taken
+    first = np.flatnonzero(usable & masks.any(axis=1))
+    held, inner, inside = masks[first], np.zeros_like(masks[first]), np.zeros(len(first), np.int64)
+    runs, last = [], first
+    while len(first):
+        following = last + 1
+        on = following < len(masks)
+        on[on] = usable[following[on]] & (text_of[following[on]] == text_of[first[on]])
+        on &= inside <= 2 * wanted.sizes.max()
+        first, last, held, inner, inside = first[on], following[on], held[on], inner[on], inside[on]
+        longer, tail = held | masks[last], inner | masks[last]
+        whole = (share(longer) >= LEAST_SHARE) & (longer != held) & (longer != tail) & (inside[:, None] <= 2 * wanted.sizes)
+        some = whole.any(axis=1)
+        runs.append(np.stack([first[some], last[some]], axis=1))
+        held, inner, inside = longer, tail, inside + n_words[last]
+    return np.concatenate(runs) if runs else np.zeros((0, 2), np.int64)
+
+
+def judged(data: np.ndarray, starts: np.ndarray, scanner: Scanner, wanted: Wanted) -> tuple[np.ndarray, ...]:
+    """For each line its family's place, its score, the share of a notice's words (0 if not believed), its masks and word count."""
     line, feature, found = hashed_features(data, starts)
     chances = family_chances(line, feature, len(starts) - 1, scanner)
-    believed = (1 - chances[:, 0] >= scanner.threshold) & (np.diff(found.first) > 0)
-    for i in np.flatnonzero(believed):
-        family = scanner.families[1 + int(chances[i, 1:].argmax())]
-        words_here = found.hashes[found.first[i]:found.first[i + 1]]
-        share = max(float(np.isin(notice, words_here).mean()) for notice in wanted[family])
-        if share >= LEAST_SHARE:
-            of = int(np.searchsorted(offsets, starts[i], "right")) - 1
-            paragraph = int(i - np.searchsorted(starts, offsets[of]))
-            out[of].append({"paragraph": paragraph, "family": family, "score": float(1 - chances[i, 0]), "share": share})
+    masks, n_words = notice_masks(found, wanted), np.diff(found.first)
+    family, score, share = 1 + chances[:, 1:].argmax(axis=1), 1 - chances[:, 0], np.zeros(len(chances))
+    for i in np.flatnonzero((score >= scanner.threshold) & (n_words > 0)):
+        own = wanted.families == scanner.families[family[i]]
+        share[i] = (np.bitwise_count(masks[i, own]) / wanted.sizes[own]).max()
+    return family, score, share, masks, n_words
+
+
+def find_notices(data: np.ndarray, offsets: np.ndarray, scanner: Scanner, wanted: Wanted) -> list[list[dict]]:
+    """The notices of each text, in order."""
+    out = [[] for _ in offsets[1:]]
+    starts = np.unique(np.concatenate([offsets, np.flatnonzero(data == NEWLINE) + 1]))
+    text_of = np.searchsorted(offsets, starts[:-1], "right") - 1
+    family, score, share, masks, n_words = judged(data, starts, scanner, wanted)
+    taken = share >= LEAST_SHARE
+    found = [(int(i), int(family[i]), float(score[i]), float(share[i])) for i in np.flatnonzero(taken)]
+    runs = wrapped_runs(masks, n_words, text_of, taken, wanted)
+    if len(runs):
+        parts = [data[starts[a]:starts[b + 1]] for a, b in runs.tolist()]
+        edges = np.concatenate([[0], np.cumsum([len(p) for p in parts])])
+        family, score, share, _, _ = judged(np.concatenate(parts), edges, scanner, wanted)
+        for i in np.lexsort([runs[:, 1] - runs[:, 0], -share]).tolist():
+            a, b = runs[i].tolist()
+            if share[i] >= LEAST_SHARE and not taken[a:b + 1].any():
+                taken[a:b + 1] = True
+                found.append((a, int(family[i]), float(score[i]), float(share[i])))
+    for i, which, sure, part in sorted(found):
+        paragraph = int(i - np.searchsorted(starts, offsets[text_of[i]]))
+        out[text_of[i]].append({"paragraph": paragraph, "family": scanner.families[which], "score": sure, "share": part})
     return out
 
 
 def scan(docs: DataFrame, scanner: Scanner, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document ``doc_id`` and ``notices``: paragraph number, family, score and share of a notice's words, in order.
 
-    Documents without a notice, null and empty texts get an empty list. Every
+    A notice over several lines has the number of its first line. Documents without a notice, null and empty texts get an empty list. Every
     row is scanned by itself, also if rows share an id.
     """
     kind = "array<struct<paragraph: int, family: string, score: double, share: double>>"
     if scanner.weights is None:
         return docs.select(F.col(doc_id).alias("doc_id"), F.expr(f"CAST(array() AS {kind})").alias("notices"))
-    wanted = {family: [np.unique(hash_words(*as_bytes(t)).hashes) for t in all_of] for family, all_of in NOTICES.items()}
-    shared = docs.sparkSession.sparkContext.broadcast((scanner, wanted))
+    shared = docs.sparkSession.sparkContext.broadcast((scanner, wanted_words()))
     arrow_kind = pa.list_(pa.struct([("paragraph", pa.int32()), ("family", pa.string()), ("score", pa.float64()), ("share", pa.float64())]))
 
     @F.arrow_udf(kind)

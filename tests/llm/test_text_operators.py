@@ -169,3 +169,32 @@ def test_licence_notices_are_named(spark, sf01):
     assert found == {0: [(1, "mit")], 1: [], 2: [(4, "cc-by-nc")]} | {3 + i: [] for i in range(len(ODD_TEXTS))}
     nothing = license_scan.train(made_up.limit(0))
     assert [r.notices for r in license_scan.scan(made_up.limit(1), nothing).collect()] == [[]]
+
+
+WRAPPED = {
+    "gpl": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    "mit": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell""",
+    "bsd": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:""",
+    "mpl-2.0": """This Source Code Form is subject to the terms of the Mozilla
+Public License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
+    "cc-by-sa": """This work is licensed under a Creative Commons
+Attribution-ShareAlike 4.0 International License.""",
+}
+
+
+def test_wrapped_licence_notices_are_found_once(spark, sf01):
+    scanner = license_scan.train(spark.read.parquet(f"{sf01}/documents.parquet"))
+    comment = lambda text: "\n".join(" * " + line for line in text.split("\n"))
+    texts = [form(text) for text in WRAPPED.values() for form in (str, comment, lambda t: "A tool.\n\n" + t + "\n\nimport os")]
+    parted = WRAPPED["bsd"].replace("\n", "\n\n")
+    found = license_scan.scan(documents(spark, [*texts, parted, *texts[:1] * 2]), scanner).orderBy("doc_id").collect()
+    got = [[(n.paragraph, n.family) for n in r.notices] for r in found]
+    assert got == [[(at, family)] for family in WRAPPED for at in (0, 0, 2)] + [[]] + [[(0, "gpl")]] * 2
