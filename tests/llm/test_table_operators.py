@@ -112,6 +112,15 @@ def test_cuts_move_with_an_insertion():
     assert np.diff(cuts(np.full(1000, 97, np.uint8))).max() <= substring_dedup.LONGEST
 
 
+def test_a_text_has_the_same_cuts_after_any_other_text():
+    rng = np.random.default_rng(8)
+    texts = [rng.integers(97, 123, n).astype(np.uint8) for n in rng.integers(0, 400, 300)]
+    offsets = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
+    together = substring_dedup.chunk_starts(np.concatenate(texts), offsets)
+    alone = [substring_dedup.chunk_starts(t, np.array([0, len(t)])) + at for t, at in zip(texts, offsets) if len(t)]
+    assert together.tolist() == np.concatenate(alone).tolist()
+
+
 def test_shards_have_equal_counts_and_the_mixture(spark):
     rows = [(i, "big" if i % 3 else f"s{i % 30}") for i in range(2000)] + [(5, None), (5, None), (None, "big")]
     docs = spark.createDataFrame(rows, "id bigint, source string")
