@@ -4,10 +4,13 @@ A gear hash rolls over each text's bytes, and the text is cut where the hash
 of the last 16 bytes falls under a threshold. Cuts depend only on nearby
 content, so a passage gives the same chunks wherever it stands and an
 insertion shifts none of the later ones. Chunks are compared by digest: the
-document with the smallest id keeps a chunk, and later documents lose it where
-repeated chunks in a row make up a passage of at least ``min_bytes``.
+document with the smallest id keeps a chunk. In later documents, repeated
+chunks in a row are extended at both ends, byte by byte, as far as the text
+around the kept chunk is the same. What is then at least ``min_bytes`` long
+goes.
 
-Only (digest, id) rows are shuffled. The smallest id per digest comes from a
+Digests with ids are shuffled, and the kept text next to the ends of repeated
+runs. The smallest id per digest comes from a
 partial aggregate and is joined back, so a chunk that a third of all documents
 share is never gathered in one task.
 """
@@ -15,6 +18,7 @@ share is never gathered in one task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +28,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brigade.llm.arrays import lists, random_table, utf8_slices
+from brigade.llm.storage import stored
 
 REACH = 16
 CUT_ONE_IN = 16
 LONGEST = 128
 MIN_PASSAGE_BYTES = 128
+SPACES = (b" ", b"\n", b"\t")
 GEAR = (random_table(256, 3) >> np.uint64(48)).astype(np.uint16)
 
 
@@ -88,40 +94,108 @@ def chunk_digests(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays(parts)
 
 
-def _passages(raw: np.ndarray, elsewhere: np.ndarray, min_bytes: int) -> Iterator[tuple[int, int]]:
-    """Byte ranges of one text to remove: runs of chunks seen elsewhere or earlier in the text."""
+class Repeats(NamedTuple):
+    """One text's chunks: ``edges`` has their starts and the text's end, ``runs`` the (first, last + 1) of repeated ones."""
+
+    edges: np.ndarray
+    found: np.ndarray
+    runs: list[list[int]]
+
+
+def repeats(raw: np.ndarray, elsewhere: np.ndarray) -> Repeats:
+    """The runs of chunks that stand elsewhere or earlier in the text."""
     if not len(raw):
-        return
+        return Repeats(np.zeros(1, np.int64), np.zeros(0, np.int64), [])
     starts = chunk_starts(raw, np.array([0, len(raw)]))
     found = digests(raw, starts)
     again = np.ones(len(found), bool)
     again[np.unique(found, return_index=True)[1]] = False
     again |= np.isin(found, elsewhere)
     turns = np.flatnonzero(np.diff(again, prepend=False, append=False)).reshape(-1, 2)
-    edges = np.append(starts, len(raw))
-    for a, b in turns.tolist():
-        if edges[b] - edges[a] >= min_bytes:
-            yield int(edges[a]), int(edges[b])
+    return Repeats(np.append(starts, len(raw)), found, turns.tolist())
+
+
+def around(raw: bytes, edges: np.ndarray, i: int) -> tuple[bytes, bytes]:
+    """The text before and after chunk ``i``, as far as a repeated passage can reach without its next chunk being the same."""
+    low = i - 1
+    if i and edges[i] - edges[low] < LONGEST:
+        while low > 0 and edges[low] - edges[low - 1] >= LONGEST:
+            low -= 1
+    before = raw[max(0, int(edges[max(low, 0)]) - 2 * REACH):int(edges[i])]
+    return before, raw[int(edges[i + 1]):int(edges[min(i + 2, len(edges) - 1)]) + 4]
+
+
+def same_start(a: bytes, b: bytes) -> int:
+    """How many bytes two strings share from their beginning."""
+    n = min(len(a), len(b))
+    differ = np.flatnonzero(np.frombuffer(a, np.uint8, n) != np.frombuffer(b, np.uint8, n)) if n else []
+    return int(differ[0]) if len(differ) else n
+
+
+def _passages(raw: bytes, elsewhere: np.ndarray, kept: dict[int, tuple[bytes, bytes]], min_bytes: int) -> Iterator[tuple[int, int]]:
+    """Byte ranges of one text to remove; ``kept`` has the text around chunks that other documents keep."""
+    edges, found, runs = repeats(np.frombuffer(raw, np.uint8), elsewhere)
+    own = dict(zip(found[::-1].tolist(), range(len(found) - 1, -1, -1))) if runs else {}
+    there = lambda i: kept.get(int(found[i])) or around(raw, edges, own[int(found[i])])
+    done = 0
+    for a, b in runs:
+        start, end = int(edges[a]), int(edges[b])
+        before, after = there(a)[0], there(b - 1)[1]
+        start -= same_start(raw[max(0, start - len(before)):start][::-1], before[::-1])
+        end += same_start(raw[end:end + len(after)], after)
+        while raw[start] & 0xC0 == 0x80:
+            start += 1
+        while end < len(raw) and raw[end] & 0xC0 == 0x80:
+            end -= 1
+        if end - start >= min_bytes and end > done:
+            yield max(start, done), end
+            done = end
+
+
+@F.arrow_udf(T.ArrayType(T.IntegerType()))
+def run_ends(texts: pa.Array, elsewhere: pa.Array) -> pa.Array:
+    """Which of the digests kept elsewhere, counted from 1, stand at an end of a repeated run."""
+    out = []
+    for text, known in zip(texts, elsewhere):
+        there = known.values.to_numpy(zero_copy_only=False)
+        _, found, runs = repeats(np.frombuffer((text.as_py() or "").encode(), np.uint8), there)
+        ends = found[[i for a, b in runs for i in (a, b - 1)]] if runs else found[:0]
+        out.append(np.flatnonzero(np.isin(there, ends)) + 1)
+    return pa.array(out, pa.list_(pa.int32()))
+
+
+@F.arrow_udf(T.ArrayType(T.StructType().add("digest", T.LongType()).add("before", T.BinaryType()).add("after", T.BinaryType())))
+def surroundings(texts: pa.Array, wanted: pa.Array) -> pa.Array:
+    """The text around the first place of each wanted chunk that a text holds."""
+    out = []
+    for text, chunks in zip(texts, wanted):
+        raw = (text.as_py() or "").encode()
+        edges, found, _ = repeats(np.frombuffer(raw, np.uint8), np.zeros(0, np.int64))
+        distinct, first = np.unique(found, return_index=True)
+        here = np.isin(distinct, chunks.values.to_numpy(zero_copy_only=False))
+        out.append([(d, *around(raw, edges, i)) for d, i in zip(distinct[here].tolist(), first[here].tolist())])
+    kind = pa.struct([("digest", pa.int64()), ("before", pa.binary()), ("after", pa.binary())])
+    return pa.array([[dict(zip(("digest", "before", "after"), x)) for x in some] for some in out], pa.list_(kind))
 
 
 def _whole_words(raw: bytes, start: int, end: int) -> tuple[int, int]:
     """Shrink a range so that it cuts no word in two, where white space is near."""
     if start and not raw[start - 1:start].isspace():
-        gap = raw.find(b" ", start, min(end, start + LONGEST))
+        gap = min((at for c in SPACES if (at := raw.find(c, start, min(end, start + LONGEST))) >= 0), default=-1)
         start = gap + 1 if gap >= 0 else start
     if end < len(raw) and not raw[end:end + 1].isspace():
-        gap = raw.rfind(b" ", max(start, end - LONGEST), end)
+        gap = max(raw.rfind(c, max(start, end - LONGEST), end) for c in SPACES)
         end = gap if gap >= 0 else end
     return start, end
 
 
 def cutter(min_bytes: int) -> Column:
-    """An Arrow function of (text, digests kept elsewhere): the text left, and the bytes and passages removed."""
+    """An Arrow function of (text, digests kept elsewhere, text around them): the text left, and the bytes and passages removed."""
 
     @F.arrow_udf("struct<text: string, removed_bytes: bigint, passages: array<string>>")
-    def cut(texts: pa.Array, elsewhere: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, elsewhere: pa.Array, ends: pa.Array) -> pa.Array:
         left, removed, passages = [], [], []
-        for text, known in zip(texts, elsewhere):
+        for text, known, near in zip(texts, elsewhere, ends):
             if not text.is_valid:
                 left.append(None)
                 removed.append(0)
@@ -129,8 +203,9 @@ def cutter(min_bytes: int) -> Column:
                 continue
             raw = text.as_py().encode()
             digests_there = known.values.to_numpy(zero_copy_only=False) if known.is_valid else np.zeros(0, np.int64)
+            kept = {x["digest"]: (x["before"], x["after"]) for x in near.as_py() or []}
             keep, gone, at = [], [], 0
-            for start, end in _passages(np.frombuffer(raw, np.uint8), digests_there, min_bytes):
+            for start, end in _passages(raw, digests_there, kept, min_bytes):
                 start, end = _whole_words(raw, start, end)
                 keep.append(raw[at:start])
                 gone.append(raw[start:end].decode())
@@ -149,9 +224,9 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
                              min_bytes: int = MIN_PASSAGE_BYTES, into: str = "cut") -> DataFrame:
     """Add a struct column ``into`` with the ``text`` left, ``removed_bytes`` and the removed ``passages``.
 
-    Every removed chunk stays in the document with the smallest id that holds
-    it, and at its first place there. Up to about a chunk at either end of a
-    repeated passage may stay too. Null texts stay null, empty ones empty. Rows
+    What is removed also stands in a document with a smaller id, or earlier in
+    the same text. A repeated passage is found if it holds a whole chunk, and
+    then goes up to its last whole word at either end. Null texts stay null, empty ones empty. Rows
     that share an id count as one document, so copies under one id all stay. A
     row without an id loses what any row with an id holds.
     """
@@ -161,10 +236,22 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
                                      F.max(F.col("_id").isNull()).alias("_nameless"))
     first = first.where((F.col("_first") < F.col("_last")) | (F.col("_nameless") & F.col("_first").isNotNull()))
     later = chunks.join(first, name).where(F.col("_id").isNull() | (F.col("_id") > F.col("_first")))
-    known = later.groupBy("_id").agg(F.collect_set(name).alias("_elsewhere"))
+    known = stored(later.groupBy("_id").agg(F.collect_set(F.struct(F.col(name).alias("digest"), F.col("_first").alias("keeper")))
+                                            .alias("_elsewhere")), "repeated-chunks")
+    texts = docs.select(F.col(doc_id).alias("_key"), F.col(text).alias("_text"))
+    ends = texts.join(known, F.col("_key").eqNullSafe(F.col("_id"))).select(
+        "_id", "_elsewhere", F.explode(run_ends("_text", F.col("_elsewhere.digest"))).alias("_place"))
+    ends = stored(ends.select("_id", F.element_at("_elsewhere", F.col("_place")).alias("_end")).select("_id", "_end.*"), "run-ends")
+    wanted = ends.groupBy("keeper").agg(F.collect_set("digest").alias("_wanted"))
+    near = texts.join(wanted, F.col("_key") == F.col("keeper")).select(F.explode(surroundings("_text", "_wanted")).alias("_near"))
+    near = near.groupBy("_near.digest").agg(F.min(F.struct("_near.before", "_near.after")).alias("_near"))
+    near = ends.select("_id", "digest").distinct().join(near, "digest").groupBy(F.col("_id").alias("_near_id")).agg(
+        F.collect_list(F.struct("digest", "_near.before", "_near.after")).alias("_ends"))
+    known = known.join(near, F.col("_id").eqNullSafe(F.col("_near_id")), "left").select(
+        "_id", F.col("_elsewhere.digest").alias("_elsewhere"), "_ends")
     joined = docs.join(known, docs[doc_id].eqNullSafe(known["_id"]), "left")
-    return joined.withColumn(into, cutter(min_bytes)(F.col(text), F.col("_elsewhere"))).select(
-        *[c for c in docs.columns if c != into], into)
+    return joined.withColumn(into, cutter(min_bytes)(F.col(text), F.col("_elsewhere"), F.col("_ends"))).select(
+        *[docs[c] for c in docs.columns if c != into], into)
 
 
 def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: str = "n_chars",

@@ -102,6 +102,17 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
     assert cleaned.columns == table(spark, []).columns and cleaned.count() == len(rows)
 
 
+def test_short_repeated_passages_go_up_to_their_ends(spark):
+    rng = np.random.default_rng(9)
+    prose = lambda n: " ".join("".join(rng.choice(list("abcdefgh"), rng.integers(3, 8))) for _ in range(n))
+    passages = [prose(51) for _ in range(100)]
+    rows = [(i + 100 * copy, prose(40) + "\n" + p + "\n" + prose(40)) for copy in range(2) for i, p in enumerate(passages)]
+    found = {r.doc_id: r for r in substring_dedup.remove_repeated_passages(table(spark, rows)).collect()}
+    assert all(found[i].cut.text == found[i].text for i in range(100))
+    gone = [[x.strip() for x in found[100 + i].cut.passages] == [p] for i, p in enumerate(passages)]
+    assert sum(gone) >= 98
+
+
 def test_cuts_move_with_an_insertion():
     rng = np.random.default_rng(7)
     text = rng.integers(97, 123, 5000).astype(np.uint8)
