@@ -49,7 +49,7 @@ def ngram_buckets(texts: list[str]) -> tuple[list[tuple[np.ndarray, np.ndarray]]
     kept = codes != 32
     lettered = np.zeros(len(texts), bool)
     lettered[of[kept]] = True
-    kept[1:] |= codes[:-1] != 32
+    kept[1:] |= (codes[:-1] != 32) & (of[1:] == of[:-1])
     codes, of = codes[kept], of[kept]
     out = []
     for n in ORDERS:
