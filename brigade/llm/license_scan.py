@@ -5,7 +5,10 @@ family of each paragraph or says ``unknown``. It learns from the notices below,
 damaged and set between other words in many ways, against ordinary paragraphs
 of the corpus and scraps of notices too small to tell anything. The score from
 which a family is believed is set on rows held back from training. A believed
-paragraph must also hold most words of one of its family's notices.
+paragraph must also hold most words of one of its family's notices, the same
+words that tell related licences apart ("lesser", "nc") and no denial ("not
+released under"). How much text there is to learn from changes nothing in what
+can be found: every notice gives training rows of its own.
 
 Every line is a paragraph. A notice wrapped over several lines is found by its
 words: runs of neighbouring lines that together hold most of a notice's words
@@ -29,6 +32,10 @@ from brigade.llm.words import Words, gram_hashes, hash_words
 
 # Customary short notices of each licence family.
 NOTICES = {
+    "agpl": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+    ],
     "apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
@@ -45,6 +52,18 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
+    "cc-by-nc-nd": [
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ],
+    "cc-by-nc-sa": [
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ],
+    "cc-by-nd": [
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ],
     "cc-by-sa": [
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
@@ -53,6 +72,10 @@ NOTICES = {
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
     ],
+    "lgpl": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+    ],
     "mit": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction",
@@ -62,7 +85,12 @@ NOTICES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ],
 }
+# Words that change which licence a notice names, and words that turn a grant into its opposite.
+TELLING = ("affero", "lesser", "nc", "nd", "noderivatives", "noncommercial", "sa", "sharealike")
+DENIALS = ("not", "never", "longer")
+GRANTS = ("licensed", "released")
 UNKNOWN = "unknown"
+VARIANTS = 24
 TRAINING_PARAGRAPHS = 6000
 WIDTH_BITS = 13
 WIDTH = 1 << WIDTH_BITS
@@ -131,16 +159,19 @@ def training_rows(lines: DataFrame, size: int) -> DataFrame:
 
     One line in two stays as it is and counts as unknown. The others get a
     notice that lost some words, or most of them and with that its family.
+    Besides, each notice gives ``VARIANTS`` rows without any other text.
     """
     spark = lines.sparkSession
     notices = [(i, family, text) for i, (family, text) in enumerate((f, t) for f, all_of in NOTICES.items() for t in all_of)]
     table = spark.createDataFrame(notices, "pick int, family string, notice string")
     draw = lambda seed, *of: F.pmod(F.xxhash64(F.lit(seed), *of), F.lit(1000)) / 1000
     chosen = sampled_lines(lines, size).withColumn("pick", F.pmod(F.xxhash64("body"), F.lit(2 * len(notices))).cast("int"))
+    alone = spark.range(VARIANTS * len(notices)).select(F.concat(F.lit("#"), "id").alias("body"), F.pmod("id", F.lit(len(notices))).cast("int").alias("pick"))
+    chosen = chosen.withColumn("context", F.col("body")).unionByName(alone.withColumn("context", F.lit("")))
     loss = F.when(draw(1, "body") < 0.2, 0.75).otherwise(0.15 * draw(2, "body"))
     some = chosen.join(F.broadcast(table), "pick", "left").withColumn("loss", loss)
     left = F.filter(words(F.col("notice")), lambda w, i: draw(3, F.col("body"), i) >= F.col("loss"))
-    around = F.slice(words(F.col("body")), 1, (draw(4, "body") * 12).cast("int"))
+    around = F.slice(words(F.col("context")), 1, (draw(4, "body") * 12).cast("int"))
     label = F.when(F.col("family").isNull() | (F.col("loss") > 0.5), UNKNOWN).otherwise(F.col("family"))
     body = F.when(F.col("family").isNull(), F.col("body")).otherwise(F.array_join(F.concat(around, left), " "))
     known = words(F.col("body"))
@@ -152,14 +183,13 @@ def training_rows(lines: DataFrame, size: int) -> DataFrame:
 
 def train(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = TRAINING_PARAGRAPHS) -> Scanner:
     """Fit on at most ``size`` paragraphs; a corpus without any gives a scanner that finds nothing."""
-    families = [UNKNOWN, *NOTICES]
-    rows = training_rows(paragraphs(docs, doc_id, text), size).select(
+    families, lines = [UNKNOWN, *NOTICES], paragraphs(docs, doc_id, text)
+    if lines.isEmpty():
+        return Scanner(families, None, None, 1.0)
+    rows = training_rows(lines, size).select(
         "held_back", (F.array_position(F.lit(families), F.col("family")) - 1).cast("double").alias("label"),
         feature_vector("body").alias("features")).cache()
-    known = rows.where("NOT held_back")
-    if known.select("label").distinct().count() < len(families):
-        return Scanner(families, None, None, 1.0)
-    model = LogisticRegression(family="multinomial", maxIter=40, regParam=1e-3).fit(known)
+    model = LogisticRegression(family="multinomial", maxIter=40, regParam=1e-3).fit(rows.where("NOT held_back"))
     false = model.transform(rows.where("held_back AND label = 0"))
     edge = false.agg(F.percentile(1 - vector_to_array("probability")[0], F.lit(1 - MOST_FALSE))).first()[0]
     rows.unpersist()
@@ -178,33 +208,52 @@ def family_chances(line: np.ndarray, feature: np.ndarray, n_lines: int, scanner:
 
 
 class Wanted(NamedTuple):
-    """The words of all notices: ``words`` sorted, and the bits that each has in every notice's mask."""
+    """The words of all notices: ``words`` sorted, and the bits that each has in every notice's mask.
+
+    ``telling`` has a bit for each word that tells related licences apart, ``told`` those of every notice.
+    """
 
     words: np.ndarray
     bits: np.ndarray
+    telling: np.ndarray
+    told: np.ndarray
     sizes: np.ndarray
     families: np.ndarray
 
 
+def word_hashes(some: tuple[str, ...]) -> np.ndarray:
+    return hash_words(*as_bytes(" ".join(some))).hashes
+
+
 def wanted_words() -> Wanted:
     notices = [(family, np.unique(hash_words(*as_bytes(t)).hashes)) for family, all_of in NOTICES.items() for t in all_of]
     known = np.unique(np.concatenate([words for _, words in notices]))
     bits = np.zeros((len(known), len(notices)), np.uint64)
     for i, (_, words) in enumerate(notices):
         bits[np.searchsorted(known, words), i] = np.uint64(1) << np.arange(len(words), dtype=np.uint64)
-    return Wanted(known, bits, np.array([len(words) for _, words in notices]), np.array([family for family, _ in notices]))
+    telling = np.zeros(len(known), np.uint64)
+    telling[np.searchsorted(known, word_hashes(TELLING))] = np.uint64(1) << np.arange(len(TELLING), dtype=np.uint64)
+    told = np.array([np.bitwise_or.reduce(telling[np.searchsorted(known, words)]) for _, words in notices])
+    return Wanted(known, bits, telling, told, np.array([len(words) for _, words in notices]), np.array([family for family, _ in notices]))
 
 
-def notice_masks(found: Words, wanted: Wanted) -> np.ndarray:
-    """For each line and notice, which of the notice's words the line holds."""
+def notice_masks(found: Words, wanted: Wanted) -> tuple[np.ndarray, np.ndarray]:
+    """For each line and notice, which of the notice's words the line holds; and each line's telling words."""
     masks = np.zeros((len(found.first) - 1, len(wanted.sizes)), np.uint64)
+    telling = np.zeros(len(masks), np.uint64)
     at = np.minimum(np.searchsorted(wanted.words, found.hashes), len(wanted.words) - 1)
     hit = np.flatnonzero(wanted.words[at] == found.hashes)
     if len(hit):
         line = np.searchsorted(found.first, hit, "right") - 1
         first = np.flatnonzero(np.diff(line, prepend=-1))
         masks[line[first]] = np.bitwise_or.reduceat(wanted.bits[at[hit]], first, axis=0)
-    return masks
+        telling[line[first]] = np.bitwise_or.reduceat(wanted.telling[at[hit]], first)
+    return masks, telling
+
+
+def denied(words: np.ndarray) -> bool:
+    """True if a paragraph says that something is not licensed."""
+    return bool((np.isin(words[:-1], word_hashes(DENIALS)) & np.isin(words[1:], word_hashes(GRANTS))).any())
 
 
 def wrapped_runs(masks: np.ndarray, n_words: np.ndarray, text_of: np.ndarray, taken: np.ndarray, wanted: Wanted) -> np.ndarray:
@@ -233,14 +282,21 @@ def wrapped_runs(masks: np.ndarray, n_words: np.ndarray, text_of: np.ndarray, ta
 
 
 def judged(data: np.ndarray, starts: np.ndarray, scanner: Scanner, wanted: Wanted) -> tuple[np.ndarray, ...]:
-    """For each line its family's place, its score, the share of a notice's words (0 if not believed), its masks and word count."""
+    """For each line its family's place, its score, the share of a notice's words (0 if not believed), its masks and word count.
+
+    Of the families whose notice a believed line repeats, the likeliest counts.
+    """
     line, feature, found = hashed_features(data, starts)
     chances = family_chances(line, feature, len(starts) - 1, scanner)
-    masks, n_words = notice_masks(found, wanted), np.diff(found.first)
+    (masks, telling), n_words = notice_masks(found, wanted), np.diff(found.first)
+    place = np.array([scanner.families.index(name) for name in wanted.families])
     family, score, share = 1 + chances[:, 1:].argmax(axis=1), 1 - chances[:, 0], np.zeros(len(chances))
     for i in np.flatnonzero((score >= scanner.threshold) & (n_words > 0)):
-        own = wanted.families == scanner.families[family[i]]
-        share[i] = (np.bitwise_count(masks[i, own]) / wanted.sizes[own]).max()
+        shares = np.where(wanted.told == telling[i], np.bitwise_count(masks[i]) / wanted.sizes, 0)
+        if shares.max() >= LEAST_SHARE and not denied(found.hashes[found.first[i]:found.first[i + 1]]):
+            best = np.where(shares >= LEAST_SHARE, chances[i, place], -1).argmax()
+            family[i] = place[best]
+            share[i] = shares[place == place[best]].max()
     return family, score, share, masks, n_words
 
 

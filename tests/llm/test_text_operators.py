@@ -101,6 +101,30 @@ def test_language_of_unseen_texts(spark, sf01):
     assert {r.language.lang for r in language_id.predict(documents(spark, ["le", None]), nothing).collect()} == {"und"}
 
 
+def plain_bucket(gram):
+    h = len(gram)
+    for c in gram:
+        h = (h ^ ord(c)) * 0x01000193 % 2 ** 32
+    return (h ^ (h >> 15)) * 0x85EBCA6B % 2 ** 32 >> 16
+
+
+def test_language_score_depends_on_the_text_alone(spark):
+    """Weights are random, so that any n-gram that a text gains or loses shows."""
+    rng = np.random.default_rng(12)
+    model = language_id.Model(["a", "b"], np.log([0.5, 0.5]), rng.normal(0, 0.3, (2, language_id.BUCKETS)).astype(np.float32))
+    texts = [lead + "".join(rng.choice(list("abcé .1"), rng.integers(0, 12))) for lead in ("", " ", ".", "1", "x") for _ in range(30)]
+    alone = [language_id.score([t], model) for t in texts]
+    best, sure = language_id.score(texts, model)
+    assert best.tolist() == [int(b[0]) for b, _ in alone]
+    assert np.allclose(sure, [s[0] for _, s in alone])
+    for text, b, s in zip(texts, best, sure):
+        letters = re.sub(" +", " ", "".join(c.lower() if c.isalpha() else " " for c in text)).lstrip(" ")
+        if letters:
+            total = model.prior + sum(model.weights[:, plain_bucket(letters[i:i + n])]
+                                      for n in language_id.ORDERS for i in range(len(letters) - n + 1))
+            assert b == total.argmax() and abs(s - 1 / np.exp(total - total.max()).sum()) < 1e-5
+
+
 def test_language_filter_keeps_clean_documents(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     kept = language_id.drop_unidentified(docs.unionByName(docs.limit(1).withColumn("text", F.lit("123 ?"))))
@@ -198,3 +222,29 @@ def test_wrapped_licence_notices_are_found_once(spark, sf01):
     found = license_scan.scan(documents(spark, [*texts, parted, *texts[:1] * 2]), scanner).orderBy("doc_id").collect()
     got = [[(n.paragraph, n.family) for n in r.notices] for r in found]
     assert got == [[(at, family)] for family in WRAPPED for at in (0, 0, 2)] + [[]] + [[(0, "gpl")]] * 2
+
+
+RELATED = {
+    "This library is licensed under the GNU Lesser General Public License, version 3.": "lgpl",
+    "This work is licensed under the GNU Affero General Public License, version 3.": "agpl",
+    "Licensed under CC BY-ND 4.0.": "cc-by-nd",
+    "Licensed under CC BY-NC-SA 4.0.": "cc-by-nc-sa",
+    "Licensed under CC BY-NC-ND 4.0.": "cc-by-nc-nd",
+    "Licensed under CC BY-SA 4.0.": "cc-by-sa",
+    "Licensed under CC BY 4.0.": "cc-by",
+    "Not released under the MIT License.": None,
+    "It is no longer licensed under the Apache License, Version 2.0.": None,
+}
+
+
+def test_related_licences_keep_their_own_names(spark, sf01):
+    scanner = license_scan.train(spark.read.parquet(f"{sf01}/documents.parquet"))
+    found = license_scan.scan(documents(spark, list(RELATED)), scanner).orderBy("doc_id").collect()
+    assert [[n.family for n in r.notices] for r in found] == [[f] if f else [] for f in RELATED.values()]
+
+
+@pytest.mark.parametrize("copies", [1, 20, 200])
+def test_notices_are_found_in_tables_of_any_size(spark, copies):
+    docs = documents(spark, ["Released under the MIT License."] * copies)
+    found = license_scan.scan(docs, license_scan.train(docs)).collect()
+    assert [[n.family for n in r.notices] for r in found] == [["mit"]] * copies
