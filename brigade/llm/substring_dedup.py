@@ -4,15 +4,16 @@ A gear hash rolls over each text's bytes, and the text is cut where the hash
 of the last 16 bytes falls under a threshold. Cuts depend only on nearby
 content, so a passage gives the same chunks wherever it stands and an
 insertion shifts none of the later ones. Chunks are compared by digest: the
-document with the smallest id keeps a chunk. In later documents, repeated
-chunks in a row are extended at both ends, byte by byte, as far as the text
-around the kept chunk is the same. What is then at least ``min_bytes`` long
-goes.
+document with the smallest id keeps a chunk. In later documents, chunks in a
+row that also stand in a row in one keeper form a stretch, even if other
+documents keep some of them; a hash of the whole stretch then shows whether the
+keeper really has it. Stretches grow at both ends, byte by byte, as far as the
+keeper's text is the same. What is then at least ``min_bytes`` long goes.
 
 Digests with ids are shuffled, and the kept text next to the ends of repeated
-runs. The smallest id per digest comes from a
-partial aggregate and is joined back, so a chunk that a third of all documents
-share is never gathered in one task.
+stretches. The smallest id per digest comes from a partial aggregate and is
+joined back, so a chunk that a third of all documents share is never gathered
+in one task.
 """
 
 from __future__ import annotations
@@ -29,13 +30,16 @@ from pyspark.sql import types as T
 
 from brigade.llm.arrays import lists, random_table, utf8_slices
 from brigade.llm.storage import stored
+from brigade.llm.words import MULTIPLIER, powers
 
 REACH = 16
 CUT_ONE_IN = 16
 LONGEST = 128
 MIN_PASSAGE_BYTES = 128
+MARGIN = 192
 SPACES = (b" ", b"\n", b"\t")
 GEAR = (random_table(256, 3) >> np.uint64(48)).astype(np.uint16)
+LETTER = random_table(256, 4)
 
 
 def gear_hash(data: np.ndarray) -> np.ndarray:
@@ -78,51 +82,129 @@ def digests(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.fromiter((digest(raw[a:b]) for a, b in zip(starts.tolist(), ends)), np.uint64, len(starts)).view(np.int64)
 
 
-@F.arrow_udf(T.ArrayType(T.LongType()))
+@F.arrow_udf(T.ArrayType(T.StructType().add("digest", T.LongType()).add("at", T.IntegerType())))
 def chunk_digests(texts: pa.Array) -> pa.Array:
-    """The distinct digests of each text's chunks."""
+    """The distinct digests of each text's chunks, with the byte where each first stands."""
     parts = []
     for data, offsets in utf8_slices(texts):
         starts = chunk_starts(data, offsets)
         found = digests(data, starts)
         of = np.searchsorted(offsets, starts, "right") - 1
-        order = np.lexsort([found, of])
-        found, of = found[order], of[order]
+        order = np.lexsort([starts, found, of])
+        found, of, at = found[order], of[order], (starts - offsets[of])[order]
         new = np.ones(len(found), bool)
         new[1:] = (found[1:] != found[:-1]) | (of[1:] != of[:-1])
-        parts.append(lists(pa.array(found[new]), np.bincount(of[new], minlength=len(offsets) - 1)))
+        pairs = pa.StructArray.from_arrays([pa.array(found[new]), pa.array(at[new], pa.int32())], names=["digest", "at"])
+        parts.append(lists(pairs, np.bincount(of[new], minlength=len(offsets) - 1)))
     return pa.concat_arrays(parts)
 
 
-class Repeats(NamedTuple):
-    """One text's chunks: ``edges`` has their starts and the text's end, ``runs`` the (first, last + 1) of repeated ones."""
+def running_hash(raw: np.ndarray) -> np.ndarray:
+    """For every place the hash of the bytes before it, from which the hash of any stretch follows."""
+    out = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum(LETTER[raw] * powers(len(raw)), out=out[1:])
+    return out
 
-    edges: np.ndarray
-    found: np.ndarray
-    runs: list[list[int]]
 
+def same_stretch(own: np.ndarray, start: int, end: int, there: tuple[int, int], shift: int) -> bool:
+    """Whether a stretch equals the one between two places of another text, which stands ``shift`` bytes further on."""
+    a, b = int(own[end]) - int(own[start]), there[1] - there[0]
+    factor = pow(MULTIPLIER, abs(shift), 1 << 64)
+    return (a * factor - b if shift >= 0 else a - b * factor) % (1 << 64) == 0
 
-def repeats(raw: np.ndarray, elsewhere: np.ndarray) -> Repeats:
-    """The runs of chunks that stand elsewhere or earlier in the text."""
+
+class Span(NamedTuple):
+    """Chunks of a text that may stand in a row in one other text: own bytes, the other's id and its place there.
+
+    With more than one of ``parts``, yet other texts keep what lies between them, so that it must be compared.
+    """
+
+    start: int
+    end: int
+    keeper: int
+    there: int
+    parts: list[tuple[int, int]]
+
+
+OWN = -1 << 63
+
+
+def repeated_spans(raw: np.ndarray, known: dict[str, np.ndarray]) -> list[Span]:
+    """Where chunks of a text stand elsewhere or earlier in the text, in rows that one other text may hold as a whole.
+
+    ``known`` has the digests kept by other texts, these texts' ids and the places there. Texts
+    that repeat parts of themselves are their own keeper, named ``OWN``.
+    """
     if not len(raw):
-        return Repeats(np.zeros(1, np.int64), np.zeros(0, np.int64), [])
+        return []
     starts = chunk_starts(raw, np.array([0, len(raw)]))
-    found = digests(raw, starts)
-    again = np.ones(len(found), bool)
-    again[np.unique(found, return_index=True)[1]] = False
-    again |= np.isin(found, elsewhere)
-    turns = np.flatnonzero(np.diff(again, prepend=False, append=False)).reshape(-1, 2)
-    return Repeats(np.append(starts, len(raw)), found, turns.tolist())
+    found, ends = digests(raw, starts), np.append(starts[1:], len(raw))
+    _, first, which = np.unique(found, return_index=True, return_inverse=True)
+    keeper, there = np.full(len(found), OWN), starts[first][which]
+    again = there < starts
+    if len(known["digest"]):
+        order = np.argsort(known["digest"])
+        at = order[np.minimum(np.searchsorted(known["digest"], found, sorter=order), len(order) - 1)]
+        other = known["digest"][at] == found
+        keeper[other], there[other] = known["keeper"][at[other]], known["at"][at[other]]
+        again |= other
+    place = np.flatnonzero(again)
+    run = np.cumsum(np.diff(place, prepend=-2) > 1)
+    shift = there[place] - starts[place]
+    order = np.lexsort([place, shift, keeper[place], run])
+    place, run, shift = place[order], run[order], shift[order]
+    turns = np.ones(len(place) + 1, bool)
+    turns[1:-1] = (np.diff(run) != 0) | (np.diff(shift) != 0) | (np.diff(keeper[place]) != 0)
+    edges = np.flatnonzero(turns)
+    spans, reached = [], 0
+    for a, b in zip(edges[:-1], edges[1:]):
+        some = place[a:b]
+        cuts = np.flatnonzero(np.diff(some, prepend=-2, append=len(found) + 1) != 1)
+        parts = [(int(starts[some[i]]), int(ends[some[j - 1]])) for i, j in zip(cuts[:-1], cuts[1:])]
+        spans.append(Span(parts[0][0], parts[-1][1], int(keeper[some[0]]), int(there[some[0]]), parts))
+    kept = []
+    for span in sorted(spans, key=lambda x: (x.start, -x.end)):
+        if span.end > reached:
+            kept.append(span)
+            reached = span.end
+    return kept
+
+
+def numbers(known: pa.StructScalar | None) -> dict[str, np.ndarray]:
+    names = ("digest", "keeper", "at")
+    if known is None or not known.is_valid:
+        return dict.fromkeys(names, np.zeros(0, np.int64))
+    return {n: known.values.field(n).to_numpy(zero_copy_only=False).astype(np.int64) for n in names}
+
+
+@F.arrow_udf(T.ArrayType(T.StructType().add("keeper", T.LongType()).add("place", T.IntegerType())))
+def span_edges(texts: pa.Array, known: pa.Array) -> pa.Array:
+    """The places in other texts where repeated stretches begin and end."""
+    out = []
+    for text, kept in zip(texts, known):
+        spans = repeated_spans(np.frombuffer((text.as_py() or "").encode(), np.uint8), numbers(kept))
+        edges = {(s.keeper, at) for s in spans if s.keeper != OWN for at in (s.there, s.there + s.end - s.start)}
+        out.append([{"keeper": k, "place": at} for k, at in edges])
+    return pa.array(out, pa.list_(pa.struct([("keeper", pa.int64()), ("place", pa.int32())])))
+
+
+NEAR = T.StructType().add("place", T.IntegerType()).add("before", T.BinaryType()).add("after", T.BinaryType()).add("hash", T.LongType())
+
+
+def around(raw: bytes, at: int) -> tuple[bytes, bytes]:
+    return raw[max(0, at - MARGIN):at], raw[at:at + MARGIN]
 
 
-def around(raw: bytes, edges: np.ndarray, i: int) -> tuple[bytes, bytes]:
-    """The text before and after chunk ``i``, as far as a repeated passage can reach without its next chunk being the same."""
-    low = i - 1
-    if i and edges[i] - edges[low] < LONGEST:
-        while low > 0 and edges[low] - edges[low - 1] >= LONGEST:
-            low -= 1
-    before = raw[max(0, int(edges[max(low, 0)]) - 2 * REACH):int(edges[i])]
-    return before, raw[int(edges[i + 1]):int(edges[min(i + 2, len(edges) - 1)]) + 4]
+@F.arrow_udf(T.ArrayType(NEAR))
+def surroundings(texts: pa.Array, wanted: pa.Array) -> pa.Array:
+    """The text around each wanted place of a text, and the running hash there."""
+    out = []
+    for text, places in zip(texts, wanted):
+        raw = (text.as_py() or "").encode()
+        hashes = running_hash(np.frombuffer(raw, np.uint8)).view(np.int64)
+        out.append([(at, *around(raw, at), int(hashes[at])) for at in places.as_py() if at <= len(raw)])
+    kind = pa.struct([("place", pa.int32()), ("before", pa.binary()), ("after", pa.binary()), ("hash", pa.int64())])
+    return pa.array([[dict(zip(NEAR.names, x)) for x in some] for some in out], pa.list_(kind))
 
 
 def same_start(a: bytes, b: bytes) -> int:
@@ -132,52 +214,40 @@ def same_start(a: bytes, b: bytes) -> int:
     return int(differ[0]) if len(differ) else n
 
 
-def _passages(raw: bytes, elsewhere: np.ndarray, kept: dict[int, tuple[bytes, bytes]], min_bytes: int) -> Iterator[tuple[int, int]]:
-    """Byte ranges of one text to remove; ``kept`` has the text around chunks that other documents keep."""
-    edges, found, runs = repeats(np.frombuffer(raw, np.uint8), elsewhere)
-    own = dict(zip(found[::-1].tolist(), range(len(found) - 1, -1, -1))) if runs else {}
-    there = lambda i: kept.get(int(found[i])) or around(raw, edges, own[int(found[i])])
-    done = 0
-    for a, b in runs:
-        start, end = int(edges[a]), int(edges[b])
-        before, after = there(a)[0], there(b - 1)[1]
-        start -= same_start(raw[max(0, start - len(before)):start][::-1], before[::-1])
-        end += same_start(raw[end:end + len(after)], after)
-        while raw[start] & 0xC0 == 0x80:
+def _passages(raw: bytes, known: dict[str, np.ndarray], near: dict[tuple[int, int], tuple[bytes, bytes, int]],
+              min_bytes: int) -> Iterator[tuple[int, int]]:
+    """Byte ranges of one text to remove, each of which stands as a whole in another text or earlier in this one.
+
+    ``near`` has, for places of other texts, the text before and after and the running hash.
+    """
+    data = np.frombuffer(raw, np.uint8)
+    spans = repeated_spans(data, known)
+    hashes = running_hash(data) if spans else None
+    found = []
+    for start, end, keeper, there, parts in spans:
+        if keeper == OWN:
+            here = lambda at: (*around(raw, at), int(hashes[at]))
+            low, high = here(there), here(there + end - start)
+        else:
+            low, high = near.get((keeper, there)), near.get((keeper, there + end - start))
+        if low is None or high is None or len(parts) > 1 and not same_stretch(hashes, start, end, (low[2], high[2]), there - start):
+            found += [(a, b) for a, b in parts if b - a >= min_bytes]
+            continue
+        start -= same_start(raw[max(0, start - len(low[0])):start][::-1], low[0][::-1])
+        end += same_start(raw[end:end + len(high[1])], high[1])
+        while start < end and raw[start] & 0xC0 == 0x80:
             start += 1
         while end < len(raw) and raw[end] & 0xC0 == 0x80:
             end -= 1
-        if end - start >= min_bytes and end > done:
+        if end - start >= min_bytes:
+            found.append((start, end))
+    done = 0
+    for start, end in sorted(found, key=lambda x: (x[0], -x[1])):
+        if end > done:
             yield max(start, done), end
             done = end
 
 
-@F.arrow_udf(T.ArrayType(T.IntegerType()))
-def run_ends(texts: pa.Array, elsewhere: pa.Array) -> pa.Array:
-    """Which of the digests kept elsewhere, counted from 1, stand at an end of a repeated run."""
-    out = []
-    for text, known in zip(texts, elsewhere):
-        there = known.values.to_numpy(zero_copy_only=False)
-        _, found, runs = repeats(np.frombuffer((text.as_py() or "").encode(), np.uint8), there)
-        ends = found[[i for a, b in runs for i in (a, b - 1)]] if runs else found[:0]
-        out.append(np.flatnonzero(np.isin(there, ends)) + 1)
-    return pa.array(out, pa.list_(pa.int32()))
-
-
-@F.arrow_udf(T.ArrayType(T.StructType().add("digest", T.LongType()).add("before", T.BinaryType()).add("after", T.BinaryType())))
-def surroundings(texts: pa.Array, wanted: pa.Array) -> pa.Array:
-    """The text around the first place of each wanted chunk that a text holds."""
-    out = []
-    for text, chunks in zip(texts, wanted):
-        raw = (text.as_py() or "").encode()
-        edges, found, _ = repeats(np.frombuffer(raw, np.uint8), np.zeros(0, np.int64))
-        distinct, first = np.unique(found, return_index=True)
-        here = np.isin(distinct, chunks.values.to_numpy(zero_copy_only=False))
-        out.append([(d, *around(raw, edges, i)) for d, i in zip(distinct[here].tolist(), first[here].tolist())])
-    kind = pa.struct([("digest", pa.int64()), ("before", pa.binary()), ("after", pa.binary())])
-    return pa.array([[dict(zip(("digest", "before", "after"), x)) for x in some] for some in out], pa.list_(kind))
-
-
 def _whole_words(raw: bytes, start: int, end: int) -> tuple[int, int]:
     """Shrink a range so that it cuts no word in two, where white space is near."""
     if start and not raw[start - 1:start].isspace():
@@ -190,22 +260,21 @@ def _whole_words(raw: bytes, start: int, end: int) -> tuple[int, int]:
 
 
 def cutter(min_bytes: int) -> Column:
-    """An Arrow function of (text, digests kept elsewhere, text around them): the text left, and the bytes and passages removed."""
+    """An Arrow function of (text, chunks kept elsewhere, text around them): the text left, and the bytes and passages removed."""
 
     @F.arrow_udf("struct<text: string, removed_bytes: bigint, passages: array<string>>")
-    def cut(texts: pa.Array, elsewhere: pa.Array, ends: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, elsewhere: pa.Array, edges: pa.Array) -> pa.Array:
         left, removed, passages = [], [], []
-        for text, known, near in zip(texts, elsewhere, ends):
+        for text, known, near in zip(texts, elsewhere, edges):
             if not text.is_valid:
                 left.append(None)
                 removed.append(0)
                 passages.append([])
                 continue
             raw = text.as_py().encode()
-            digests_there = known.values.to_numpy(zero_copy_only=False) if known.is_valid else np.zeros(0, np.int64)
-            kept = {x["digest"]: (x["before"], x["after"]) for x in near.as_py() or []}
+            there = {(x["keeper"], x["place"]): (x["before"], x["after"], x["hash"]) for x in near.as_py() or []}
             keep, gone, at = [], [], 0
-            for start, end in _passages(raw, digests_there, kept, min_bytes):
+            for start, end in _passages(raw, numbers(known), there, min_bytes):
                 start, end = _whole_words(raw, start, end)
                 keep.append(raw[at:start])
                 gone.append(raw[start:end].decode())
@@ -224,33 +293,34 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
                              min_bytes: int = MIN_PASSAGE_BYTES, into: str = "cut") -> DataFrame:
     """Add a struct column ``into`` with the ``text`` left, ``removed_bytes`` and the removed ``passages``.
 
-    What is removed also stands in a document with a smaller id, or earlier in
+    Each removed passage also stands, as a whole, in one document with a smaller id, or earlier in
     the same text. A repeated passage is found if it holds a whole chunk, and
     then goes up to its last whole word at either end. Null texts stay null, empty ones empty. Rows
     that share an id count as one document, so copies under one id all stay. A
-    row without an id loses what any row with an id holds.
+    row without an id loses what any row with an id holds. Ids are integers.
     """
-    name = "_chunk"
-    chunks = docs.select(F.col(doc_id).alias("_id"), F.explode(chunk_digests(F.col(text))).alias(name))
-    first = chunks.groupBy(name).agg(F.min("_id").alias("_first"), F.max("_id").alias("_last"),
-                                     F.max(F.col("_id").isNull()).alias("_nameless"))
-    first = first.where((F.col("_first") < F.col("_last")) | (F.col("_nameless") & F.col("_first").isNotNull()))
-    later = chunks.join(first, name).where(F.col("_id").isNull() | (F.col("_id") > F.col("_first")))
-    known = stored(later.groupBy("_id").agg(F.collect_set(F.struct(F.col(name).alias("digest"), F.col("_first").alias("keeper")))
-                                            .alias("_elsewhere")), "repeated-chunks")
-    texts = docs.select(F.col(doc_id).alias("_key"), F.col(text).alias("_text"))
-    ends = texts.join(known, F.col("_key").eqNullSafe(F.col("_id"))).select(
-        "_id", "_elsewhere", F.explode(run_ends("_text", F.col("_elsewhere.digest"))).alias("_place"))
-    ends = stored(ends.select("_id", F.element_at("_elsewhere", F.col("_place")).alias("_end")).select("_id", "_end.*"), "run-ends")
-    wanted = ends.groupBy("keeper").agg(F.collect_set("digest").alias("_wanted"))
-    near = texts.join(wanted, F.col("_key") == F.col("keeper")).select(F.explode(surroundings("_text", "_wanted")).alias("_near"))
-    near = near.groupBy("_near.digest").agg(F.min(F.struct("_near.before", "_near.after")).alias("_near"))
-    near = ends.select("_id", "digest").distinct().join(near, "digest").groupBy(F.col("_id").alias("_near_id")).agg(
-        F.collect_list(F.struct("digest", "_near.before", "_near.after")).alias("_ends"))
-    known = known.join(near, F.col("_id").eqNullSafe(F.col("_near_id")), "left").select(
-        "_id", F.col("_elsewhere.digest").alias("_elsewhere"), "_ends")
-    joined = docs.join(known, docs[doc_id].eqNullSafe(known["_id"]), "left")
-    return joined.withColumn(into, cutter(min_bytes)(F.col(text), F.col("_elsewhere"), F.col("_ends"))).select(
+    nameless = F.when(F.col(doc_id).isNull(), F.xxhash64(text))
+    texts = docs.select(F.col(doc_id).alias("_key"), nameless.alias("_copy"), F.col(text).alias("_text"))
+    chunks = texts.select(F.col("_key").alias("_id"), "_copy", F.explode(chunk_digests("_text")).alias("_c")).select("_id", "_copy", "_c.*")
+    first = chunks.groupBy("digest").agg(F.min(F.when(F.col("_id").isNotNull(), F.struct("_id", "at"))).alias("_first"),
+                                         F.max("_id").alias("_last"), F.max(F.col("_id").isNull()).alias("_nameless"))
+    first = first.where((F.col("_first._id") < F.col("_last")) | (F.col("_nameless") & F.col("_first").isNotNull())).select(
+        "digest", F.col("_first._id").alias("keeper"), F.col("_first.at").alias("place"))
+    later = chunks.join(first, "digest").where(F.col("_id").isNull() | (F.col("_id") > F.col("keeper")))
+    known = stored(later.groupBy("_id", "_copy").agg(
+        F.collect_set(F.struct("digest", "keeper", F.col("place").alias("at"))).alias("_elsewhere")), "repeated-chunks")
+    same = lambda other: F.col("_key").eqNullSafe(other["_id"]) & texts["_copy"].eqNullSafe(other["_copy"])
+    edges = texts.join(known, same(known)).select(known["_id"], known["_copy"], F.explode(span_edges("_text", "_elsewhere")).alias("_edge"))
+    edges = stored(edges.select("_id", "_copy", "_edge.*").distinct(), "passage-edges")
+    wanted = edges.groupBy("keeper").agg(F.collect_set("place").alias("_wanted"))
+    near = texts.join(wanted, F.col("_key") == F.col("keeper")).select("keeper", F.explode(surroundings("_text", "_wanted")).alias("_near"))
+    near = near.groupBy("keeper", "_near.place").agg(F.min(F.struct("_near.before", "_near.after", "_near.hash")).alias("_near"))
+    near = edges.join(near, ["keeper", "place"]).groupBy(F.col("_id").alias("_near_id"), F.col("_copy").alias("_near_copy")).agg(
+        F.collect_list(F.struct("keeper", "place", "_near.*")).alias("_edges"))
+    known = known.join(near, F.col("_id").eqNullSafe(F.col("_near_id")) & F.col("_copy").eqNullSafe(F.col("_near_copy")), "left").select(
+        "_id", "_copy", "_elsewhere", "_edges")
+    joined = docs.join(known, docs[doc_id].eqNullSafe(known["_id"]) & nameless.eqNullSafe(known["_copy"]), "left")
+    return joined.withColumn(into, cutter(min_bytes)(F.col(text), F.col("_elsewhere"), F.col("_edges"))).select(
         *[docs[c] for c in docs.columns if c != into], into)
 
 

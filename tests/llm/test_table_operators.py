@@ -113,6 +113,19 @@ def test_short_repeated_passages_go_up_to_their_ends(spark):
     assert sum(gone) >= 98
 
 
+def test_each_removed_passage_stands_whole_in_an_earlier_text(spark):
+    """Texts are put together from few short pieces, so that most chunks repeat but long passages rarely do."""
+    rng = np.random.default_rng(10)
+    pieces = [" ".join("".join(rng.choice(list("abcdé"), rng.integers(2, 9))) for _ in range(rng.integers(4, 14))) for _ in range(120)]
+    texts = [" ".join(rng.choice(pieces, rng.integers(1, 40))) for _ in range(200)]
+    texts += [texts[i][100:900] + " own " + texts[i + 1][50:700] for i in range(0, 40, 2)]
+    found = substring_dedup.remove_repeated_passages(table(spark, list(enumerate(texts)))).collect()
+    gone = [(r.doc_id, p) for r in found for p in r.cut.passages]
+    assert len(gone) > 40
+    for i, p in gone:
+        assert any(p in t for t in texts[:i]) or texts[i].count(p) > 1 or texts[i].find(p) != texts[i].rfind(p), (i, p)
+
+
 def test_cuts_move_with_an_insertion():
     rng = np.random.default_rng(7)
     text = rng.integers(97, 123, 5000).astype(np.uint8)
