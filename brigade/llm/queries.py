@@ -1,4 +1,4 @@
-"""Ready jobs of (spark, folder) over the tables ``documents`` and ``benchmark``."""
+"""Ready jobs of (spark, folder) over the tables ``documents``, ``benchmark`` and ``embeddings``."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brigade.llm import decontamination, language_id, license_scan, segmentation, sharding, simhash_dedup, substring_dedup, token_counts
+from brigade.llm import decontamination, embedding_dedup, language_id, license_scan, segmentation, sharding, simhash_dedup, substring_dedup, token_counts
 
 TOKEN_LIMIT = 2048
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -84,3 +84,8 @@ def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents")
     return docs.select("doc_id", segmentation.sample_segmentations(
         spark, tokenizer_file(PIECE_MODEL), "text", "doc_id").alias("segmentations"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every embedding, and which one of each group to keep."""
+    return embedding_dedup.near_vectors(read(spark, folder, "embeddings"))
