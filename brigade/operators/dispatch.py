@@ -9,26 +9,28 @@ candidate lies within ``s`` is settled exactly. The rest are retried with the
 side doubled, until the side covers the whole sphere. Each level is one
 equi-join on the cell key.
 
-Dispatch serves requests in request order, each taking the nearest driver
-still free. That serial rule equals the outcome of deferred acceptance where
-every driver prefers earlier requests: each round, every unplaced request
-proposes to its nearest driver not held by an earlier request, and each driver
-keeps its earliest proposer. Only the first ``n`` valid requests can be served
-when ``n`` drivers are free, so later ones are rejected up front.
+Dispatch serves requests in request order, each taking the nearest driver still
+free. Only the drivers near a request's outlet matter to it, so a batch of
+requests is settled from short lists of near drivers, exactly as if one request
+were served after another.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from brigade.functions.columns import haversine_m, unit_vector
+from brigade.functions.columns import haversine_m, ts_lit, unit_vector
 from brigade.sources.tables import Tables
 
 # Side of the finest grid, in chord units of the unit sphere (about 25 km).
 FINEST_SIDE = 2.0 ** -8
 # Relative margin on the settle test, against rounding in the chord length.
 SETTLE_MARGIN = 1e-9
+# Dispatch requests settled together, and drivers listed for an outlet beyond one for each of its requests.
+BATCH = 4096
+SPARE = 16
 
 
 def with_vector(df: DataFrame, location: str = "location") -> DataFrame:
@@ -129,7 +131,7 @@ def dispatch_requests(t: Tables) -> DataFrame:
     )
     order_outlet = t.customer_orders.select(F.col("id").alias("order_id"), "restaurant_id", F.lit(True).alias("known"))
     outlet = t.restaurants.select(
-        F.col("id").alias("restaurant_id"), "location", F.lit(True).alias("outlet_known")
+        F.col("id").alias("restaurant_id"), "location", F.col("location").isNotNull().alias("outlet_known")
     )
     return req.join(order_outlet, "order_id", "left").join(outlet, "restaurant_id", "left")
 
@@ -169,88 +171,65 @@ def nearest_k_sites(queries: DataFrame, sites: DataFrame) -> DataFrame:
         remaining = remaining.join(settled.select("qid").distinct(), "qid", "left_anti").checkpoint()
         if remaining.isEmpty():
             break
-        side *= 2
+        side *= 4
     out = found[0]
     for f in found[1:]:
         out = out.unionByName(f)
     return out
 
 
-def assign_drivers(t: Tables) -> DataFrame:
-    """Run dispatch; return the assignments."""
+def settle(requests: pa.Table) -> pa.Table:
+    """Serve requests of some outlets in request order from each outlet's list of near drivers.
+
+    Stops before the first request whose outlet's list is used up, since a driver beyond it may be the right one.
+    """
+    lists, queue = {}, []
+    for row in requests.to_pylist():
+        lists[row["outlet"]] = iter(row["drivers"])
+        queue += [(r["request_time"], r["qid"], row["outlet"]) for r in row["requests"]]
+    taken, out = set(), []
+    for _, qid, outlet in sorted(queue):
+        found = next((d for d in lists[outlet] if d["sid"] not in taken), None)
+        if found is None:
+            break
+        taken.add(found["sid"])
+        out.append({"qid": qid, "sid": found["sid"], "distance_m": found["distance_m"]})
+    return pa.Table.from_pylist(out, pa.schema([("qid", pa.string()), ("sid", pa.string()), ("distance_m", pa.float64())]))
+
+
+def assign_drivers(t: Tables, batch: int = BATCH, spare: int = SPARE) -> DataFrame:
+    """Run dispatch; return the assignments.
+
+    Requests are settled in batches of bounded size. An outlet's list then has as many drivers as it has requests in
+    the batch, and ``spare`` more for those that other outlets take. A batch that uses up a list settles the requests
+    before that point, and the next one starts there with fresh lists.
+    """
     req = dispatch_requests(t)
-    valid = req.where(F.col("known") & F.col("outlet_known"))
+    valid = req.where(F.col("known") & F.col("outlet_known")).select(
+        F.col("request_id").alias("qid"), "request_time", F.col("restaurant_id").alias("outlet"), "location").checkpoint()
     drivers = free_drivers(t).checkpoint()
-    n_free = drivers.count()
-    # Rank valid requests in request order with a range-partitioned sort; only
-    # the first n_free can be served, and the k-th needs only its k nearest.
-    ranked = (
-        valid.select("request_id", "request_time", "restaurant_id", "location")
-        .orderBy("request_time", "request_id")
-        .withColumn("seq", F.monotonically_increasing_id())
-    )
-    servable = ranked.orderBy("seq").limit(n_free).withColumn(
-        "k", F.row_number().over(Window.orderBy("seq"))
-    ).checkpoint()
-    per_outlet = with_vector(
-        servable.groupBy("restaurant_id").agg(F.max("k").alias("k"), F.first("location").alias("location"))
-    ).select(
-        F.col("restaurant_id").alias("qid"), F.col("location.lon").alias("qlon"),
-        F.col("location.lat").alias("qlat"), "x", "y", "z", "k",
-    )
-    lists = nearest_k_sites(per_outlet, drivers)
-    lists = lists.withColumnRenamed("qid", "outlet").checkpoint()
-    requests = servable.select(F.col("request_id").alias("qid"), "seq", "k", F.col("restaurant_id").alias("outlet"))
-    requests = requests.checkpoint()
-    # Deferred acceptance: unplaced requests propose to their best driver not
-    # held by an earlier request; each driver keeps its earliest proposer.
-    # Unplaced requests of one outlet share its list and propose together: in
-    # request order, each takes the next driver of the list that is eligible
-    # for it and not taken by an earlier request of the same outlet this round
-    # (a driver an earlier request proposes to would reject it anyway).
-    n_serve = requests.count()
-    holds = t.spark.createDataFrame([], "sid string, seq long, qid string, distance_m double")
-    held = 0
-    rounds = 0
-    never = F.lit(2**62).cast("long")
-    prop_type = "array<struct<qid:string,sid:string,seq:long,distance_m:double>>"
-    while held < n_serve:
-        unplaced = requests.join(holds.select("qid"), "qid", "left_anti")
-        queue = unplaced.groupBy("outlet").agg(F.array_sort(F.collect_list(F.struct("seq", "qid", "k"))).alias("q"))
-        board = lists.join(holds.select("sid", F.col("seq").alias("holder")), "sid", "left").select(
-            "outlet", "sid", "pref", "distance_m", F.coalesce("holder", never).alias("holder")
-        )
-        menus = board.groupBy("outlet").agg(
-            F.array_sort(F.collect_list(F.struct("pref", "sid", "distance_m", "holder"))).alias("l")
-        ).join(queue, "outlet")
-        start = F.struct(F.lit(0).alias("c"), F.array().cast(prop_type).alias("out"))
-
-        def take(acc, d):
-            nxt = F.try_element_at(F.col("q"), acc["c"] + 1)
-            ok = F.coalesce(nxt.isNotNull() & (nxt["seq"] < d["holder"]) & (d["pref"] <= nxt["k"]), F.lit(False))
-            return F.struct(
-                (acc["c"] + ok.cast("int")).alias("c"),
-                F.when(ok, F.array_append(acc["out"], F.struct(
-                    nxt["qid"].alias("qid"), d["sid"].alias("sid"), nxt["seq"].alias("seq"),
-                    d["distance_m"].alias("distance_m"),
-                ))).otherwise(acc["out"]).alias("out"),
-            )
-
-        proposals = menus.select(F.explode(F.aggregate("l", start, take)["out"]).alias("p")).select("p.*")
-        holds_next = (
-            holds.unionByName(proposals)
-            .groupBy("sid")
-            .agg(F.min(F.struct("seq", "qid", "distance_m")).alias("h"))
-            .select("sid", "h.seq", "h.qid", "h.distance_m")
-        )
-        rounds += 1
-        holds_next = holds_next.checkpoint()
-        now = holds_next.count()
-        if now == held and rounds % 10 == 0 and holds_next.exceptAll(holds).isEmpty():
-            raise RuntimeError(f"dispatch stopped with {n_serve - held} requests unplaced although drivers are free")
-        holds, held = holds_next, now
-    assigned = holds.select(F.col("qid").alias("request_id"), F.col("sid").alias("driver_id"), "distance_m")
-    accepted = req.join(assigned, "request_id").select(
+    settled = t.spark.createDataFrame([], "qid string, sid string, distance_m double")
+    # While drivers are free every request gets one, so no more requests than drivers can be served.
+    while free := drivers.count():
+        some = valid.orderBy("request_time", "qid").limit(min(batch, free)).checkpoint()
+        if some.isEmpty():
+            break
+        outlets = some.groupBy("outlet").agg(
+            F.first("location").alias("location"), F.count(F.lit(1)).alias("asked"),
+            F.collect_list(F.struct("request_time", "qid")).alias("requests"))
+        lists = nearest_k_sites(with_vector(outlets).select(
+            F.col("outlet").alias("qid"), F.col("location.lon").alias("qlon"), F.col("location.lat").alias("qlat"),
+            "x", "y", "z", (F.col("asked") + spare).alias("k")), drivers)
+        lists = lists.groupBy(F.col("qid").alias("outlet")).agg(
+            F.sort_array(F.collect_list(F.struct("pref", "sid", "distance_m"))).alias("drivers"))
+        # At most ``batch`` requests and their short lists meet in this one task.
+        served = outlets.select("outlet", "requests").join(lists, "outlet").groupBy().applyInArrow(
+            settle, "qid string, sid string, distance_m double").checkpoint()
+        settled = settled.union(served)
+        valid = valid.join(served.select("qid"), "qid", "left_anti").checkpoint()
+        drivers = drivers.join(served.select("sid"), "sid", "left_anti").checkpoint()
+    assigned = settled.select(F.col("qid").alias("request_id"), F.col("sid").alias("driver_id"), "distance_m")
+    return req.join(assigned, "request_id").select(
         "request_id",
         "order_id",
         "driver_id",
@@ -261,7 +240,17 @@ def assign_drivers(t: Tables) -> DataFrame:
         "delivery_address",
         "instructions",
     )
-    return accepted
+
+
+def delivery_rows(assigned: DataFrame, as_of: str) -> DataFrame:
+    """Assignments as rows of the delivery table."""
+    return assigned.select(
+        F.concat(F.lit("dl-"), F.col("request_id")).alias("id"), "order_id", "driver_id",
+        F.lit("assigned").alias("status"), "pickup_time", F.lit(None).cast("timestamp").alias("delivery_time"),
+        "estimated_delivery_time", F.lit(None).cast("timestamp").alias("actual_delivery_time"),
+        "delivery_address", F.col("instructions").alias("delivery_notes"),
+        ts_lit(as_of).alias("created_at"), ts_lit(as_of).alias("updated_at"),
+    )
 
 
 def assign_delivery_drivers(t: Tables) -> DataFrame:

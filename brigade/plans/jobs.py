@@ -279,7 +279,7 @@ def reorder_stock(t: Tables, out: str, as_of: str = DEFAULT_AS_OF) -> tuple[Data
 def order_status_updates(t: Tables, out: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Apply status requests, write rejects, restock cancelled orders and cancel their lines."""
     per_request, per_order = O.status_decisions(t)
-    result = O.order_status_updates(t)
+    result = O.order_status_updates(t, (per_request, per_order))
     changed = per_order.where(F.col("accepted_requests") > 0).select(
         F.col("order_id").alias("id"), F.col("status").alias("new_status"))
     sinks.write_table(set_status(t.customer_orders, "id", changed, as_of), os.path.join(out, "customer_orders"))
@@ -296,14 +296,7 @@ def assign_delivery_drivers(t: Tables, out: str, as_of: str = DEFAULT_AS_OF) ->
     """Dispatch in request order; write deliveries, driver and order states and rejects."""
     accepted, rejects = D.assign_drivers(t), D.dispatch_rejects(t)
     accepted = accepted.checkpoint()
-    deliveries = accepted.select(
-        F.concat(F.lit("dl-"), F.col("request_id")).alias("id"), "order_id", "driver_id",
-        F.lit("assigned").alias("status"), "pickup_time", F.lit(None).cast("timestamp").alias("delivery_time"),
-        "estimated_delivery_time", F.lit(None).cast("timestamp").alias("actual_delivery_time"),
-        "delivery_address", F.col("instructions").alias("delivery_notes"),
-        ts_lit(as_of).alias("created_at"), ts_lit(as_of).alias("updated_at"),
-    )
-    sinks.append_new(deliveries, os.path.join(out, "deliveries"), "id")
+    sinks.append_new(D.delivery_rows(accepted, as_of), os.path.join(out, "deliveries"), "id")
     taken = accepted.select(F.col("driver_id").alias("_d"), F.lit(True).alias("_t"))
     drivers = t.driver_locations.join(taken, F.col("driver_id") == F.col("_d"), "left").select(
         "driver_id", "location",

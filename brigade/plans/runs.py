@@ -21,6 +21,7 @@ from brigade.operators import reports as R
 from brigade.operators import views as V
 from brigade.operators import workload as W
 from brigade.plans import jobs as J
+from brigade.plans import replay as Y
 from brigade.session import run_folder
 from brigade.sources import sinks
 from brigade.sources.tables import Tables, read_table
@@ -306,3 +307,7 @@ def assign_delivery_drivers(spark, path) -> DataFrame:
 
 def archive_orders(spark, path) -> DataFrame:
     return J.archive_orders(_t(spark, path), run_folder(spark, "archive"))
+
+
+def replay_request_log(spark, path) -> DataFrame:
+    return Y.live_orders(Y.apply_requests(_t(spark, path), run_folder(spark, "live"), J.DEFAULT_AS_OF))
