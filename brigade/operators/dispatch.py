@@ -17,15 +17,19 @@ were served after another.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brigade.functions.columns import haversine_m, ts_lit, unit_vector
+from brigade.functions.columns import MICROS_PER_HOUR, haversine_m, micros, ts_lit, unit_vector
 from brigade.sources.tables import Tables
 
 # Side of the finest grid, in chord units of the unit sphere (about 25 km).
 FINEST_SIDE = 2.0 ** -8
+WHOLE_SPHERE = 2.0
+FEW_PAIRS = 1 << 22
 # Relative margin on the settle test, against rounding in the chord length.
 SETTLE_MARGIN = 1e-9
 # Dispatch requests settled together, and drivers listed for an outlet beyond one for each of its requests.
@@ -47,43 +51,40 @@ def _offsets():
     return F.array(*[F.array(F.lit(i), F.lit(j), F.lit(k)) for i in steps for j in steps for k in steps])
 
 
-def _level_candidates(queries: DataFrame, sites: DataFrame, side: float) -> DataFrame:
-    """All (query, site) pairs whose site lies in the 27 cells around the query."""
+def _level_candidates(queries: DataFrame, sites: DataFrame, side: float, also: tuple[str, ...] = ()) -> DataFrame:
+    """All (query, site) pairs whose site lies in the 27 cells around the query and that agree in the columns ``also``."""
+    kept = [c for c in queries.columns if c not in ("x", "y", "z", "k")]
     q = queries.select("*", *_cells(side)).select(
         "*", F.explode(_offsets()).alias("o")
     ).select(
-        "qid", "qlon", "qlat", F.col("x").alias("qx"), F.col("y").alias("qy"), F.col("z").alias("qz"), "qseq",
+        *kept, F.col("x").alias("qx"), F.col("y").alias("qy"), F.col("z").alias("qz"),
         (F.col("cx") + F.col("o")[0]).alias("cx"),
         (F.col("cy") + F.col("o")[1]).alias("cy"),
         (F.col("cz") + F.col("o")[2]).alias("cz"),
     )
-    s = sites.select("sid", "slon", "slat", "x", "y", "z", *_cells(side))
-    return q.join(s, ["cx", "cy", "cz"])
+    return q.join(sites.select("*", *_cells(side)), ["cx", "cy", "cz", *also])
 
 
-def nearest_sites(queries: DataFrame, sites: DataFrame, holds: DataFrame | None = None) -> DataFrame:
+def nearest_sites(queries: DataFrame, sites: DataFrame, moving: bool = False) -> DataFrame:
     """Exact nearest site per query, ties to the smallest site id.
 
-    ``queries``: qid, qlon, qlat, x, y, z and qseq (an ordering key, used only
-    with ``holds``). ``sites``: sid, slon, slat, x, y, z. ``holds``: sid,
-    holder_seq; a site held by a query with a smaller ``qseq`` is skipped.
-    Returns qid, sid, distance_m; queries with no eligible site are absent.
+    ``queries``: qid, qlon, qlat, x, y, z. ``sites``: sid, slon, slat, x, y, z. With ``moving``, a site stands there
+    from ``since`` until before ``until``, a query is asked ``at`` a moment, and both have the ``slot`` of time that
+    they may meet in. Returns qid, sid, distance_m; queries with no site are absent.
     """
     side = FINEST_SIDE
     found = []
     remaining = queries
     while True:
-        cand = _level_candidates(remaining, sites, side)
-        if holds is not None:
-            cand = cand.join(holds, "sid", "left").where(
-                F.col("holder_seq").isNull() | (F.col("holder_seq") > F.col("qseq"))
-            )
+        cand = _level_candidates(remaining, sites, side, ("slot",) if moving else ())
+        if moving:
+            cand = cand.where((F.col("since") <= F.col("at")) & (F.col("until").isNull() | (F.col("at") < F.col("until"))))
         chord = F.sqrt(
             F.pow(F.col("x") - F.col("qx"), 2) + F.pow(F.col("y") - F.col("qy"), 2) + F.pow(F.col("z") - F.col("qz"), 2)
         )
         dist = haversine_m(F.col("qlon"), F.col("qlat"), F.col("slon"), F.col("slat"))
         best = cand.groupBy("qid").agg(F.min(F.struct(dist.alias("d"), F.col("sid"), chord.alias("chord"))).alias("b"))
-        covers_all = side >= 2.0
+        covers_all = side >= WHOLE_SPHERE
         settled = best.where(F.lit(covers_all) | (F.col("b.chord") <= F.lit(side * (1 - SETTLE_MARGIN))))
         settled = settled.select("qid", F.col("b.sid").alias("sid"), F.col("b.d").alias("distance_m")).checkpoint()
         found.append(settled)
@@ -92,11 +93,8 @@ def nearest_sites(queries: DataFrame, sites: DataFrame, holds: DataFrame | None
         remaining = remaining.join(settled.select("qid"), "qid", "left_anti").checkpoint()
         if remaining.isEmpty():
             break
-        side *= 2
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
-    return out
+        side *= 4
+    return reduce(DataFrame.unionByName, found)
 
 
 def free_drivers(t: Tables) -> DataFrame:
@@ -116,7 +114,7 @@ def nearest_driver(t: Tables, restaurant_id: str | None = None) -> DataFrame:
         outlets = outlets.where(F.col("id") == restaurant_id)
     q = with_vector(outlets).select(
         F.col("id").alias("qid"), F.col("location.lon").alias("qlon"), F.col("location.lat").alias("qlat"),
-        "x", "y", "z", F.lit(0).cast("long").alias("qseq"),
+        "x", "y", "z",
     )
     best = nearest_sites(q, free_drivers(t))
     return best.select(
@@ -136,23 +134,22 @@ def dispatch_requests(t: Tables) -> DataFrame:
     return req.join(order_outlet, "order_id", "left").join(outlet, "restaurant_id", "left")
 
 
-def nearest_k_sites(queries: DataFrame, sites: DataFrame) -> DataFrame:
+def nearest_k_sites(queries: DataFrame, sites: DataFrame, side: float = FINEST_SIDE) -> DataFrame:
     """The ``k`` nearest sites of each query, exactly, with their preference rank.
 
     ``queries``: qid, qlon, qlat, x, y, z and k. A query is settled at a grid
     level once at least ``k`` candidates lie within the level's side, since its
-    ``k`` nearest then all lie in the searched block. Returns qid, sid, pref
+    ``k`` nearest then all lie in the searched block. The first level has cells of ``side``. Returns qid, sid, pref
     (1 = nearest, ties to the smaller site id) and distance_m.
     """
-    side = FINEST_SIDE
     found = []
     remaining = queries
     while True:
-        cand = _level_candidates(remaining.withColumn("qseq", F.lit(0)), sites, side)
+        cand = _level_candidates(remaining, sites, side)
         chord = F.sqrt(
             F.pow(F.col("x") - F.col("qx"), 2) + F.pow(F.col("y") - F.col("qy"), 2) + F.pow(F.col("z") - F.col("qz"), 2)
         )
-        covers_all = side >= 2.0
+        covers_all = side >= WHOLE_SPHERE
         limit = F.lit(side * (1 - SETTLE_MARGIN))
         cand = cand.select(
             "qid", "sid", haversine_m(F.col("qlon"), F.col("qlat"), F.col("slon"), F.col("slat")).alias("distance_m"),
@@ -219,7 +216,9 @@ def assign_drivers(t: Tables, batch: int = BATCH, spare: int = SPARE) -> DataFra
             F.collect_list(F.struct("request_time", "qid")).alias("requests"))
         lists = nearest_k_sites(with_vector(outlets).select(
             F.col("outlet").alias("qid"), F.col("location.lon").alias("qlon"), F.col("location.lat").alias("qlat"),
-            "x", "y", "z", (F.col("asked") + spare).alias("k")), drivers)
+            "x", "y", "z", (F.col("asked") + spare).alias("k")), drivers,
+            # With few outlets and drivers, one level that covers the whole sphere takes less than several small ones.
+            WHOLE_SPHERE if free * min(batch, free) <= FEW_PAIRS else FINEST_SIDE)
         lists = lists.groupBy(F.col("qid").alias("outlet")).agg(
             F.sort_array(F.collect_list(F.struct("pref", "sid", "distance_m"))).alias("drivers"))
         # At most ``batch`` requests and their short lists meet in this one task.
@@ -275,3 +274,68 @@ def dispatch_rejects(t: Tables) -> DataFrame:
         .otherwise("no free available driver")
         .alias("reason"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Past dispatches
+# ---------------------------------------------------------------------------
+
+# Slots of time, in microseconds. A state gets the smallest slots of which it meets few.
+SLOTS = (MICROS_PER_HOUR, 32 * MICROS_PER_HOUR, 1024 * MICROS_PER_HOUR, 32768 * MICROS_PER_HOUR)
+
+
+def _slot(size: int, at: Column) -> Column:
+    return F.struct(F.lit(size).alias("size"), F.floor(at / F.lit(float(size))).cast("long").alias("n"))
+
+
+def driver_states(t: Tables) -> DataFrame:
+    """Every report of a driver with the moment of the next one, until which it holds."""
+    later = F.lead("recorded_at").over(Window.partitionBy("driver_id").orderBy("recorded_at"))
+    return t.driver_positions.withColumn("until", later)
+
+
+def state_then(moments: DataFrame, t: Tables, at: str) -> DataFrame:
+    """Add to each row with a ``driver_id`` the driver's latest ``state`` (location, status) not after ``at``.
+
+    Reports and moments are sorted together by driver and time, so no moment is paired with every report.
+    """
+    state = F.struct("location", "status")
+    reports = t.driver_positions.select("driver_id", F.col("recorded_at").alias("_at"), state.alias("state"), F.lit(0).alias("_asks"))
+    asks = moments.select("driver_id", F.col(at).alias("_at"), F.struct(*moments.columns).alias("row"), F.lit(1).alias("_asks"))
+    order = Window.partitionBy("driver_id").orderBy("_at", "_asks").rowsBetween(Window.unboundedPreceding, 0)
+    both = reports.unionByName(asks, allowMissingColumns=True)
+    return both.withColumn("state", F.last("state", ignorenulls=True).over(order)).where("_asks = 1").select("row.*", "state")
+
+
+def dispatch_distance_review(t: Tables) -> DataFrame:
+    """For every past dispatch, how much farther away the driver sent was than the nearest one available at that moment.
+
+    Drivers are where and what they last reported, however long ago. The excess is
+    negative if the driver sent was nearer but not available; it is null if nobody was available.
+    """
+    outlet = t.restaurants.select(F.col("id").alias("restaurant_id"), F.col("location").alias("outlet"))
+    order = t.customer_orders.select(F.col("id").alias("order_id"), "restaurant_id")
+    sent = t.where("deliveries", F.col("pickup_time").isNotNull() & F.col("driver_id").isNotNull()).select(
+        F.col("id").alias("delivery_id"), "driver_id", "order_id", "pickup_time")
+    sent = state_then(sent, t, "pickup_time").where(F.col("state.location").isNotNull())
+    sent = sent.join(order, "order_id").join(outlet, "restaurant_id").select(
+        "delivery_id", "driver_id", "pickup_time", "outlet",
+        haversine_m(F.col("outlet.lon"), F.col("outlet.lat"), F.col("state.location.lon"), F.col("state.location.lat")).alias("driver_distance_m"),
+    ).checkpoint()
+
+    since, until = micros("recorded_at"), micros(F.coalesce("until", F.lit(sent.agg(F.max("pickup_time")).first()[0]).cast("timestamp")))
+    length = until - since
+    pieces = lambda size: F.transform(F.sequence(F.floor(since / F.lit(float(size))), F.floor(until / F.lit(float(size)))),
+                                      lambda n: F.struct(F.lit(size).alias("size"), n.cast("long").alias("n")))
+    slots = reduce(lambda rest, size: F.when(length <= 32 * size, pieces(size)).otherwise(rest), SLOTS[-2::-1], pieces(SLOTS[-1]))
+    free = driver_states(t).where((F.col("status") == "available") & F.col("location").isNotNull()).where(length >= 0)
+    free = with_vector(free).select(
+        F.col("driver_id").alias("sid"), F.col("location.lon").alias("slon"), F.col("location.lat").alias("slat"), "x", "y", "z",
+        F.col("recorded_at").alias("since"), "until", F.explode(slots).alias("slot")).checkpoint()
+    asked = with_vector(sent, "outlet").select(
+        F.col("delivery_id").alias("qid"), F.col("outlet.lon").alias("qlon"), F.col("outlet.lat").alias("qlat"), "x", "y", "z",
+        F.col("pickup_time").alias("at"), F.explode(F.array(*[_slot(size, micros("pickup_time")) for size in SLOTS])).alias("slot"))
+    best = nearest_sites(asked, free, moving=True)
+    return sent.join(best.withColumnRenamed("qid", "delivery_id"), "delivery_id", "left").select(
+        "delivery_id", "driver_id", "driver_distance_m", F.col("sid").alias("nearest_driver_id"), F.col("distance_m").alias("nearest_distance_m"),
+        (F.col("driver_distance_m") - F.col("distance_m")).alias("excess_m"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brigade.functions.columns import (
@@ -18,11 +18,13 @@ from brigade.functions.columns import (
     floor_div,
     mean_money,
     parse_day,
+    parse_instant,
     percent,
     round_div_half_away,
     span_micros,
     utc_date,
 )
+from brigade.operators.orders import FINISHED
 from brigade.sources.tables import Tables
 
 DEFAULT_DAY = "2025-06-30"
@@ -72,8 +74,6 @@ FROM restaurants r LEFT JOIN d ON d.restaurant_id = r.id
 
 def daily_summaries(t: Tables, as_of: str = "2025-07-01 03:00:00") -> DataFrame:
     """The summary the nightly close logs for yesterday, per active outlet."""
-    from brigade.functions.columns import parse_instant
-
     d = parse_instant(as_of).date() - dt.timedelta(days=1)
     active = t.restaurants.where(F.col("status") == "active").select(F.col("id").alias("restaurant_id"))
     figures = calculate_daily_revenue(t, d)
@@ -92,6 +92,53 @@ DAILY_SUMMARIES_SQL = CALCULATE_DAILY_REVENUE_SQL.replace(
 ).replace("AS revenue_date", "AS summary_date")
 
 
+def daily_closes(t: Tables, as_of: str = "2025-07-01 03:00:00", restaurant_id: str | None = None) -> DataFrame:
+    """What closing every past day of each active outlet gives, one row per outlet and day, days without orders included.
+
+    ``archived_orders`` are the day's finished orders, ``open_orders`` those of this and earlier days that stay live.
+    Orders are summed per outlet and day first, so running totals pass over one short row a day.
+    """
+    day = utc_date("order_time")
+    orders = t.where("customer_orders", F.col("order_time") < day_start_lit(parse_instant(as_of).date()))
+    delivered, finished = F.col("status") == "delivered", F.coalesce(F.col("status").isin(*FINISHED), F.lit(False))
+    per_day = orders.groupBy("restaurant_id", day.alias("summary_date")).agg(
+        F.sum(F.when(delivered, F.col("total_amount"))).alias("revenue"), F.count_if(delivered).alias("n"),
+        F.count_if(finished).alias("archived"), F.count_if(~finished).alias("open"))
+    outlets = t.restaurants.where(F.col("status") == "active").select(F.col("id").alias("restaurant_id"))
+    if restaurant_id is not None:
+        outlets = outlets.where(F.col("restaurant_id") == restaurant_id)
+    last = parse_instant(as_of).date() - dt.timedelta(days=1)
+    first = t.raw("customer_orders").select(F.least(F.min(day), date_lit(last))).first()[0] or last
+    outlets = outlets.withColumn("summary_date", F.explode(F.sequence(date_lit(first), date_lit(last))))
+    so_far = Window.partitionBy("restaurant_id").orderBy("summary_date")
+    zero = F.lit(0).cast("decimal(10,2)")
+    revenue = F.coalesce(F.col("revenue").cast("decimal(10,2)"), zero)
+    return outlets.join(per_day, ["restaurant_id", "summary_date"], "left").select(
+        "restaurant_id", "summary_date", revenue.alias("total_revenue"), F.coalesce("n", F.lit(0)).cast("int").alias("order_count"),
+        F.when(F.col("n") > 0, mean_money(F.col("revenue"), F.col("n"))).otherwise(zero).alias("avg_order_value"),
+        F.coalesce("archived", F.lit(0)).cast("long").alias("archived_orders"),
+        F.coalesce(F.sum("open").over(so_far), F.lit(0)).cast("long").alias("open_orders"),
+        F.sum(revenue).over(so_far).cast("decimal(20,2)").alias("revenue_to_date"))
+
+
+DAILY_CLOSES_SQL = """
+WITH o AS (SELECT DISTINCT *, CAST(order_time AT TIME ZONE 'UTC' AS DATE) AS d FROM customer_orders),
+days AS (SELECT CAST(UNNEST(generate_series((SELECT MIN(d) FROM o), DATE '2025-06-30', INTERVAL 1 DAY)) AS DATE) AS d),
+c AS (SELECT r.id, days.d,
+             COALESCE(SUM(total_amount) FILTER (o.status = 'delivered'), 0) AS revenue,
+             COUNT(*) FILTER (o.status = 'delivered') AS n,
+             COUNT(*) FILTER (o.status IN ('delivered', 'cancelled')) AS archived,
+             COUNT(o.id) FILTER (o.status NOT IN ('delivered', 'cancelled')) AS still_open
+      FROM restaurants r CROSS JOIN days LEFT JOIN o ON o.restaurant_id = r.id AND o.d = days.d
+      WHERE r.status = 'active' GROUP BY 1, 2)
+SELECT id AS restaurant_id, d AS summary_date, CAST(revenue AS DECIMAL(10,2)) AS total_revenue, CAST(n AS INTEGER) AS order_count,
+       CAST(CASE WHEN n > 0 THEN (CAST(revenue * 100 AS BIGINT) * 2 + n) // (2 * n) ELSE 0 END / 100 AS DECIMAL(10,2)) AS avg_order_value,
+       archived AS archived_orders, CAST(SUM(still_open) OVER w AS BIGINT) AS open_orders,
+       CAST(SUM(revenue) OVER w AS DECIMAL(20,2)) AS revenue_to_date
+FROM c WINDOW w AS (PARTITION BY id ORDER BY d)
+"""
+
+
 def calculate_staff_efficiency(t: Tables, day=DEFAULT_DAY, staff_id: str | None = None) -> DataFrame:
     """Orders processed, mean prep minutes and a 1 to 5 score per employee for one day.
 

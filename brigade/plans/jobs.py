@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brigade.functions.columns import date_lit, parse_day, parse_instant, ts_lit
+from brigade.functions.columns import date_lit, day_start_lit, parse_day, parse_instant, ts_lit, utc_date
 from brigade.operators import dispatch as D
 from brigade.operators import inventory as I
 from brigade.operators import orders as O
@@ -92,7 +92,6 @@ def process_end_of_day(t: Tables, out: str, day="2025-06-30", as_of: str = DEFAU
     purchase = mine(I.process_inventory_reorder(t, as_of))
     logs = mine(I.inventory_reorder_logs(t, as_of)).withColumn("run_date", date_lit(run_date))
     report = mine(R.generate_performance_report(t, d, d))
-    archived = mine(t.customer_orders.join(O.archive_orders(t, d).select("id"), "id", "left_semi"))
     day_col = date_lit(d)
 
     def close(df: DataFrame, name: str, part: str, value: dt.date) -> DataFrame:
@@ -101,9 +100,7 @@ def process_end_of_day(t: Tables, out: str, day="2025-06-30", as_of: str = DEFAU
     close(purchase, "purchase_orders", "run_date", run_date)
     close(logs, "inventory_logs", "run_date", run_date)
     close(report.withColumn("report_day", day_col), "performance_reports", "report_day", d)
-    archive = close(archived.withColumn("archive_day", day_col), "order_archive", "archive_day", d)
-    live = t.customer_orders.join(archive.select("id"), "id", "left_anti")
-    sinks.write_table(live, os.path.join(out, "customer_orders"))
+    archive = move_to_archive(t, out, d, keys)
     summary = revenue.select(
         "restaurant_id", F.col("revenue_date").alias("summary_date"), "total_revenue", "order_count",
         "avg_order_value",
@@ -126,6 +123,52 @@ def process_end_of_day(t: Tables, out: str, day="2025-06-30", as_of: str = DEFAU
     )
 
 
+def move_to_archive(t: Tables, out: str, day: dt.date, keys: DataFrame) -> DataFrame:
+    """Move the day's finished orders of the outlets in ``keys`` into the archive; return the archive.
+
+    Both order tables are partitioned by day, and only this day's partition of each is replaced. The live table is
+    dealt out by day once, when the first day is closed.
+    """
+    moving = t.where("customer_orders", O.archive_condition(day)).join(keys, "restaurant_id", "left_semi").select(*t.customer_orders.columns)
+    archive = sinks.replace_rows(moving.withColumn("archive_day", date_lit(day)), os.path.join(out, "order_archive"), "archive_day", day, keys)
+    live = os.path.join(out, "customer_orders")
+    if not sinks.exists(t.spark, os.path.join(live, "_SUCCESS")):
+        sinks.write_whole(t.customer_orders.withColumn("order_day", utc_date("order_time")), live, "order_day")
+    here = archive.where(F.col("archive_day") == date_lit(day)).select("id")
+    left = t.where("customer_orders", O.placed_on(day)).join(here, "id", "left_anti").select(*moving.columns)
+    left.write.mode("overwrite").parquet(os.path.join(live, f"order_day={day}"))
+    return archive
+
+
+def backfill_daily_closes(t: Tables, out: str, as_of: str = DEFAULT_AS_OF, restaurant_id: str | None = None) -> DataFrame:
+    """Close all past days of every active outlet at once; return their summaries.
+
+    Writes the same tables as closing day by day: daily summaries, the archive with every order column, and the live
+    orders without those archived. A run replaces what earlier runs wrote for its outlets, so none is counted twice.
+    """
+    closes = R.daily_closes(t, as_of, restaurant_id)
+    outlets = t.restaurants.where(F.col("status") == "active").select(F.col("id").alias("restaurant_id"))
+    if restaurant_id is not None:
+        outlets = outlets.where(F.col("restaurant_id") == restaurant_id)
+    summaries = sinks.replace_keys(closes, os.path.join(out, "daily_summaries"), "summary_date", outlets)
+    past = F.col("status").isin(*O.FINISHED) & (F.col("order_time") < day_start_lit(parse_instant(as_of).date()))
+    moving = t.where("customer_orders", past).join(outlets, "restaurant_id", "left_semi").select(*t.customer_orders.columns)
+    sinks.replace_keys(moving.withColumn("archive_day", utc_date("order_time")), os.path.join(out, "order_archive"), "archive_day", outlets)
+    closed = summaries.select("restaurant_id").distinct().withColumn("closed", F.lit(True))
+    orders = t.customer_orders.join(closed, "restaurant_id", "left")
+    live = orders.where(~(F.coalesce("closed", F.lit(False)) & F.coalesce(past, F.lit(False)))).select(*t.customer_orders.columns)
+    sinks.write_whole(live.withColumn("order_day", utc_date("order_time")), os.path.join(out, "customer_orders"), "order_day")
+    return summaries.join(outlets, "restaurant_id", "left_semi").select(*closes.columns)
+
+
+def all_orders(t: Tables, out: str) -> DataFrame:
+    """Live and archived orders together, as a report over past days needs them."""
+    like = t.customer_orders
+    live, archived = (t.spark.read.schema(like.schema).parquet(os.path.join(out, name)).select(*like.columns)
+                      for name in ("customer_orders", "order_archive"))
+    return live.unionByName(archived)
+
+
 def run_daily_tasks(t: Tables, out: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The nightly close of yesterday (UTC date of ``as_of`` minus one) for every active outlet."""
     d = parse_instant(as_of).date() - dt.timedelta(days=1)
@@ -320,19 +363,11 @@ def assign_delivery_drivers(t: Tables, out: str, as_of: str = DEFAULT_AS_OF) ->
 
 
 def archive_orders(t: Tables, out: str, day="2025-06-30", restaurant_id: str | None = None) -> DataFrame:
-    """Move the day's finished orders into the archive and rewrite the live table without them.
-
-    The archive append skips ids already archived, so a retried run moves
-    nothing twice.
-    """
+    """Move the day's finished orders into the archive and out of the live table; return them. A retried run moves nothing twice."""
     moving = O.archive_orders(t, day, restaurant_id)
-    full = t.customer_orders.join(moving.select("id"), "id", "left_semi")
-    sinks.append_new(full, os.path.join(out, "order_archive"), "id")
-    archived = t.spark.read.parquet(os.path.join(out, "order_archive")).select("id")
-    sinks.write_table(t.customer_orders.join(archived, "id", "left_anti"), os.path.join(out, "customer_orders"))
-    return t.spark.read.parquet(os.path.join(out, "order_archive")).join(moving.select("id"), "id", "left_semi").select(
-        *moving.columns
-    )
+    outlets = moving.select("restaurant_id").distinct()
+    archive = move_to_archive(t, out, parse_day(day), outlets)
+    return archive.where(F.col("archive_day") == date_lit(day)).join(outlets, "restaurant_id", "left_semi").select(*moving.columns)
 
 
 def load_csv_exports(spark: SparkSession, exports: str, out: str) -> DataFrame:

@@ -93,7 +93,8 @@ def calculate_staff_efficiency(spark, path) -> DataFrame:
 
 
 def generate_performance_report(spark, path) -> DataFrame:
-    return R.generate_performance_report(_t(spark, path), "2025-06-01", "2025-06-30")
+    reports = R.generate_performance_report(_t(spark, path), "2025-06-01", "2025-06-30")
+    return _appended(reports, "performance_reports", "restaurant_id", "start_date", "end_date")
 
 
 def daily_summaries(spark, path) -> DataFrame:
@@ -154,6 +155,10 @@ def nearest_driver(spark, path) -> DataFrame:
     return D.nearest_driver(_t(spark, path))
 
 
+def dispatch_distance_review(spark, path) -> DataFrame:
+    return D.dispatch_distance_review(_t(spark, path))
+
+
 def dispatch_rejects(spark, path) -> DataFrame:
     return _appended(D.dispatch_rejects(_t(spark, path)), "dispatch_rejects", "request_id")
 
@@ -285,6 +290,10 @@ def process_end_of_day(spark, path) -> DataFrame:
     return J.process_end_of_day(_t(spark, path), run_folder(spark, "close"))
 
 
+def backfill_daily_closes(spark, path) -> DataFrame:
+    return J.backfill_daily_closes(_t(spark, path), run_folder(spark, "closes"))
+
+
 def run_daily_tasks(spark, path) -> DataFrame:
     return J.run_daily_tasks(_t(spark, path), run_folder(spark, "nightly"))
 

@@ -57,6 +57,21 @@ def replace_rows(df: DataFrame, path: str, part: str, value, keys: DataFrame) ->
     return write_table(spark.read.schema(df.schema).parquet(staged), path, [part])
 
 
+def replace_keys(df: DataFrame, path: str, part: str, keys: DataFrame) -> DataFrame:
+    """Replace all rows of ``keys``, in every partition; rows of other keys stay. Returns the whole table."""
+    spark = df.sparkSession
+    others = read_or_empty(spark, path, df).join(keys, keys.columns, "left_anti").select(*df.columns)
+    staged = run_folder(spark, "replace")
+    df.unionByName(others).repartition(part).write.parquet(staged)
+    return write_whole(spark.read.schema(df.schema).parquet(staged), path, part)
+
+
+def write_whole(df: DataFrame, path: str, part: str) -> DataFrame:
+    """Overwrite a whole table, also those partitions that get no rows any more."""
+    df.repartition(part).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(part).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def append_new(df: DataFrame, path: str, key: str | list[str]) -> DataFrame:
     """Append the rows of ``df`` whose key ``path`` does not hold yet; return the new rows.
 

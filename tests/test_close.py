@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from brigade.operators import models, orders, quality
+from brigade.operators import models, orders, quality, views
 from brigade.plans import jobs
 from brigade.sources.tables import Tables, read_table
 from test_jobs import bundle, ts
@@ -29,6 +29,38 @@ def test_outlets_closed_apart_and_again_lose_nothing(spark, sf0001, tmp_path):
     assert sorted(r.restaurant_id for r in summaries.collect()) == sorted(outlets)
 
 
+def test_past_days_closed_together_or_apart_give_the_same_tables(spark, sf0001, tmp_path):
+    t = Tables(spark, sf0001)
+    t = t.with_tables(customer_orders=t.customer_orders.where("order_time < '2025-02-11'").cache())
+    as_of = "2025-02-10 03:00:00"
+    names = ("daily_summaries", "order_archive", "customer_orders")
+    rows = lambda out: [sorted(map(str, spark.read.parquet(f"{out}/{n}").collect())) for n in names]
+    whole, apart = str(tmp_path / "whole"), str(tmp_path / "apart")
+    closes = jobs.backfill_daily_closes(t, whole, as_of).count()
+    first = rows(whole)
+    jobs.backfill_daily_closes(t, whole, as_of)
+    assert rows(whole) == first and closes == len(first[0]) > 0
+    for (outlet,) in t.restaurants.where("status = 'active'").select("id").collect():
+        jobs.backfill_daily_closes(t, apart, as_of, outlet)
+    assert rows(apart) == first
+    after = t.with_tables(customer_orders=jobs.all_orders(t, whole))
+    assert sorted(map(str, views.daily_revenue(after).collect())) == sorted(map(str, views.daily_revenue(t).collect()))
+    one_day = str(tmp_path / "day")
+    day = spark.read.parquet(f"{whole}/order_archive").groupBy("archive_day").count().orderBy(F.desc("count"), "archive_day").first()[0]
+    jobs.process_end_of_day(t, one_day, day, only_active=True)
+    archived = lambda out: {r.id for r in spark.read.parquet(f"{out}/order_archive").where(F.col("archive_day") == day).collect()}
+    assert archived(one_day) == archived(whole)
+
+
+def test_a_close_writes_only_its_own_day(spark, sf0001, tmp_path):
+    t, out = Tables(spark, sf0001), str(tmp_path)
+    files = lambda: {(p, p.stat().st_mtime_ns) for n in ("customer_orders", "order_archive") for p in (tmp_path / n).glob("*/*.parquet")}
+    jobs.archive_orders(t, out, "2025-06-19")
+    before = files()
+    jobs.archive_orders(t, out, "2025-06-20")
+    assert {p.parent.name[-10:] for p, _ in before ^ files()} == {"2025-06-20"}
+
+
 @pytest.mark.parametrize("items,reason", [("[] x", "items is not a JSON array"), ("[],[]", "items is not a JSON array"), ("[]", None)])
 def test_text_after_the_items_is_refused(spark, items, reason):
     t = bundle(spark, customers=[{"id": "c"}], restaurants=[{"id": "r"}], menu_items=[], order_requests=[{

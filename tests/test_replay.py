@@ -99,7 +99,9 @@ def test_replay_equals_a_serial_run_in_one_go_and_in_slices(spark, tmp_path):
     assert [int(r.quantity) for r in sliced.table("inventory_items").collect()] == [stock]
 
 
-def test_dispatch_in_small_batches_with_short_lists_stays_exact(spark):
+def test_dispatch_in_small_batches_with_short_lists_stays_exact(spark, monkeypatch):
     t, *_ = made_up_tables(spark, 6)
     pairs = lambda df: sorted((r.request_id, r.driver_id) for r in df.collect())
-    assert pairs(D.assign_drivers(t, batch=7, spare=0)) == pairs(D.assign_drivers(t))
+    want = pairs(D.assign_drivers(t))
+    monkeypatch.setattr(D, "FEW_PAIRS", 0)
+    assert len(want) > 15 and pairs(D.assign_drivers(t, batch=7, spare=0)) == want
