@@ -17,6 +17,7 @@ from brigade.operators import models as M
 from brigade.operators import orders as O
 from brigade.operators import quality as Q
 from brigade.operators import recipes as C
+from brigade.operators import recommendations as K
 from brigade.operators import reports as R
 from brigade.operators import views as V
 from brigade.operators import workload as W
@@ -265,6 +266,10 @@ def menu_engineering(spark, path) -> DataFrame:
     return N.menu_engineering(_t(spark, path))
 
 
+def dish_recommendations(spark, path) -> DataFrame:
+    return K.dish_recommendations(_t(spark, path))
+
+
 def dish_pair_affinity(spark, path) -> DataFrame:
     return N.dish_pair_affinity(_t(spark, path))
 
