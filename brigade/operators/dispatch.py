@@ -339,3 +339,45 @@ def dispatch_distance_review(t: Tables) -> DataFrame:
     return sent.join(best.withColumnRenamed("qid", "delivery_id"), "delivery_id", "left").select(
         "delivery_id", "driver_id", "driver_distance_m", F.col("sid").alias("nearest_driver_id"), F.col("distance_m").alias("nearest_distance_m"),
         (F.col("driver_distance_m") - F.col("distance_m")).alias("excess_m"))
+
+
+# ---------------------------------------------------------------------------
+# Delivery areas
+# ---------------------------------------------------------------------------
+
+
+def delivery_area_overlap(t: Tables) -> DataFrame:
+    """How many deliveries each outlet made to addresses nearest to which outlet, and how much farther they travelled.
+
+    Addresses without a point on the map are left out, and so are outlets without one.
+    """
+    point = F.get_json_object("delivery_address", "$.location")
+    part = lambda n: F.regexp_extract(point, r"^\s*POINT\s*\(\s*(\S+)\s+(\S+)\s*\)\s*$", n).try_cast("double")
+    outlets = t.restaurants.where(F.col("location.lon").isNotNull() & F.col("location.lat").isNotNull())
+    served = t.customer_orders.select(F.col("id").alias("order_id"), "restaurant_id").join(
+        outlets.select(F.col("id").alias("restaurant_id"), F.col("location").alias("outlet")), "restaurant_id")
+    made = t.where("deliveries", F.col("status") == "delivered").select(
+        F.col("id").alias("qid"), "order_id", F.struct(part(1).alias("lon"), part(2).alias("lat")).alias("to"))
+    made = made.where(F.col("to.lon").isNotNull() & F.col("to.lat").isNotNull()).join(served, "order_id").select(
+        "qid", "restaurant_id", "to", haversine_m(F.col("outlet.lon"), F.col("outlet.lat"), F.col("to.lon"), F.col("to.lat")).alias("travelled")).checkpoint()
+    asked = with_vector(made, "to").select("qid", F.col("to.lon").alias("qlon"), F.col("to.lat").alias("qlat"), "x", "y", "z")
+    sites = with_vector(outlets).select(F.col("id").alias("sid"), F.col("location.lon").alias("slon"), F.col("location.lat").alias("slat"), "x", "y", "z")
+    best = nearest_sites(asked, sites)
+    own = F.col("restaurant_id") == F.col("sid")
+    return made.join(best, "qid").groupBy("restaurant_id", F.col("sid").alias("nearest_restaurant_id")).agg(
+        F.count(F.lit(1)).alias("deliveries"), F.avg("travelled").alias("avg_distance_m"),
+        F.avg(F.when(own, 0.0).otherwise(F.greatest(F.lit(0.0), F.col("travelled") - F.col("distance_m")))).alias("avg_excess_m"))
+
+
+DELIVERY_AREA_OVERLAP_SQL = """
+WITH p AS (SELECT DISTINCT d.id, o.restaurant_id, regexp_extract(json_extract_string(delivery_address, '$.location'), 'POINT\\(([^ ]+) ([^ )]+)\\)', ['lon', 'lat']) AS pt
+           FROM deliveries d JOIN customer_orders o ON o.id = d.order_id
+           WHERE d.status = 'delivered' AND json_extract_string(delivery_address, '$.location') LIKE 'POINT(%'),
+q AS (SELECT id, restaurant_id, radians(CAST(pt.lon AS DOUBLE)) AS lon, radians(CAST(pt.lat AS DOUBLE)) AS lat FROM p),
+r AS (SELECT id AS site, radians(location.lon) AS lon, radians(location.lat) AS lat FROM restaurants WHERE location.lon IS NOT NULL AND location.lat IS NOT NULL),
+d AS (SELECT q.id, restaurant_id, site, 2 * 6371008.8 * asin(least(1, sqrt(pow(sin((r.lat - q.lat) / 2), 2)
+             + cos(r.lat) * cos(q.lat) * pow(sin((r.lon - q.lon) / 2), 2)))) AS m FROM q, r),
+n AS (SELECT id, restaurant_id, arg_min(site, (m, site)) AS near, min(m) AS near_m, min(m) FILTER (site = restaurant_id) AS own_m FROM d GROUP BY 1, 2)
+SELECT restaurant_id, near AS nearest_restaurant_id, COUNT(*) AS deliveries, AVG(own_m) AS avg_distance_m, AVG(own_m - near_m) AS avg_excess_m
+FROM n WHERE own_m IS NOT NULL GROUP BY 1, 2
+"""

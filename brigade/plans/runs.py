@@ -8,6 +8,7 @@ root (``spark.checkpoint.dir``) and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brigade.operators import dashboards as B
 from brigade.operators import dispatch as D
@@ -15,6 +16,7 @@ from brigade.operators import insights as N
 from brigade.operators import inventory as I
 from brigade.operators import models as M
 from brigade.operators import orders as O
+from brigade.operators import periods as P
 from brigade.operators import quality as Q
 from brigade.operators import recipes as C
 from brigade.operators import recommendations as K
@@ -133,7 +135,13 @@ def stock_expiry_waste(spark, path) -> DataFrame:
 
 # orders
 def create_orders(spark, path) -> DataFrame:
-    return _appended(O.create_orders(_t(spark, path)), "orders", "request_id")
+    t = _t(spark, path)
+    orders = run_folder(spark, "customer_orders")
+    sinks.append_new(O.new_order_rows(t)[0], orders, "id")
+    asked = O.requests_of(t, "create_order").select("request_id", O.order_id_of("request_id").alias("id"))
+    return spark.read.parquet(orders).join(asked, "id").select(
+        "request_id", F.col("id").alias("order_id"), "customer_id", "restaurant_id", "order_time", "status", "payment_status", "total_amount",
+        "special_instructions")
 
 
 def create_order_lines(spark, path) -> DataFrame:
@@ -156,6 +164,10 @@ def nearest_driver(spark, path) -> DataFrame:
     return D.nearest_driver(_t(spark, path))
 
 
+def delivery_area_overlap(spark, path) -> DataFrame:
+    return D.delivery_area_overlap(_t(spark, path))
+
+
 def dispatch_distance_review(spark, path) -> DataFrame:
     return D.dispatch_distance_review(_t(spark, path))
 
@@ -210,6 +222,10 @@ def approx_top_dishes(spark, path) -> DataFrame:
     return N.approx_top_dishes(_t(spark, path))
 
 
+def period_figures(spark, path) -> DataFrame:
+    return P.period_figures(P.store_daily_figures(_t(spark, path), run_folder(spark, "daily-figures")))
+
+
 def late_arrivals_by_day(spark, path) -> DataFrame:
     return N.late_arrivals_by_day(_t(spark, path))
 
