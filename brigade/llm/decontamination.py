@@ -28,6 +28,7 @@ from brigade.llm.words import Words, gram_hashes, hash_words
 WINDOW = 10
 GRAM = 5
 BLOCK_BYTES = 16 << 20
+CROWD = 64
 FOUND = "struct<n_words: bigint, starts: array<bigint>, ends: array<bigint>, items: array<string>>"
 
 
@@ -80,6 +81,21 @@ def lookup(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.repeat(hit, counts), np.repeat(low[hit], counts) + within
 
 
+def crowded_pairs(prints: np.ndarray, texts: np.ndarray, index: Index) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """Fingerprints with more than ``CROWD`` places on both sides, and the (text, item) pairs that share one.
+
+    Repetitive texts have them. Pairing all places would take the product of their numbers, so such pairs are compared as a whole.
+    """
+    distinct, which, here = np.unique(prints, return_inverse=True, return_counts=True)
+    low, high = (np.searchsorted(index.prints, distinct, side) for side in ("left", "right"))
+    crowd = np.minimum(here, high - low) > CROWD
+    pairs = set()
+    for i in np.flatnonzero(crowd).tolist():
+        items = np.unique(index.item_of[index.places[low[i]:high[i]]]).tolist()
+        pairs.update((text, item) for text in np.unique(texts[which == i]).tolist() for item in items)
+    return crowd[which], sorted(pairs)
+
+
 def shared_spans(words: Words, index: Index) -> tuple[np.ndarray, list[tuple[int, int]]]:
     """Which words lie in a shared window, and the (text, item) pairs that share one."""
     hashes, first = words
@@ -87,6 +103,14 @@ def shared_spans(words: Words, index: Index) -> tuple[np.ndarray, list[tuple[int
     pairs = set()
     text_of = np.repeat(np.arange(len(first) - 1), np.diff(first))
     prints, places = winnow(hashes)
+    crowded, repetitive = crowded_pairs(prints, text_of[places], index)
+    for text, item in repetitive:
+        windows = gram_hashes(hashes[first[text]:first[text + 1]], WINDOW)
+        hit = np.flatnonzero(np.isin(windows, gram_hashes(index.words.hashes[index.words.first[item]:index.words.first[item + 1]], WINDOW)))
+        if len(hit):
+            inside[(first[text] + hit[:, None] + np.arange(WINDOW)).ravel()] = True
+            pairs.add((text, item))
+    prints, places = prints[~crowded], places[~crowded]
     mine, theirs = lookup(index.prints, prints)
     here, there = places[mine], index.places[theirs]
     lanes = np.unique(np.stack([text_of[here], index.item_of[there], here - there], axis=1), axis=0)

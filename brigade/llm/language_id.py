@@ -25,6 +25,10 @@ ORDERS = (1, 2, 3)
 SMOOTHING = 0.5
 LANGUAGES_HELD = 64
 UNKNOWN = "und"
+# A text is in no known language if its n-grams are far less likely than those of the least likely hundredth of labelled
+# texts: by more than three times the distance from there to the median.
+LOWEST = 0.01
+SPREADS = 3
 
 
 class Model(NamedTuple):
@@ -119,12 +123,15 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Model:
                  np.log(grams / grams.sum(axis=1, keepdims=True)).astype(np.float32))
 
 
-def score(texts: list[str], model: Model) -> tuple[np.ndarray, np.ndarray]:
-    """Per text the place of the likeliest language and its posterior probability; -1 and 0 without a letter."""
+def score(texts: list[str], model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per text the place of the likeliest language, its posterior probability, and how likely it makes an n-gram on average.
+
+    Without a letter these are -1, 0 and 0. The last is a logarithm.
+    """
     grams, lettered = ngram_buckets(texts)
-    best, sure = np.full(len(texts), -1), np.zeros(len(texts))
+    best, sure, fit = np.full(len(texts), -1), np.zeros(len(texts)), np.zeros(len(texts))
     if not model.languages or not lettered.any():
-        return best, sure
+        return best, sure, fit
     total = np.tile(model.prior, (len(texts), 1))
     for buckets, counts in grams:
         some = np.flatnonzero(counts)
@@ -135,22 +142,24 @@ def score(texts: list[str], model: Model) -> tuple[np.ndarray, np.ndarray]:
     odds = np.exp(total - total.max(axis=1, keepdims=True))
     best[lettered] = total.argmax(axis=1)[lettered]
     sure[lettered] = 1 / odds.sum(axis=1)[lettered]
-    return best, sure
+    fit[lettered] = (total.max(axis=1) - model.prior[total.argmax(axis=1)])[lettered] / sum(counts for _, counts in grams)[lettered]
+    return best, sure, fit
 
 
 def predict(docs: DataFrame, model: Model, text: str = "text", into: str = "language") -> DataFrame:
-    """Add a struct column ``into``: ``lang`` and its probability ``score``.
+    """Add a struct column ``into``: ``lang``, its probability ``score``, and ``fit``, the mean log-probability of the text's n-grams.
 
-    A null text or one without a letter gives ``und`` and 0. Only the text decides.
+    A null text or one without a letter gives ``und``, 0 and 0. Only the text decides.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("struct<lang: string, score: double>")
+    @F.arrow_udf("struct<lang: string, score: double, fit: double>")
     def of(column: pa.Array) -> pa.Array:
         names = np.array([*shared.value.languages, UNKNOWN], object)
         found = [score(some, shared.value) for some in _slices(column.to_pylist())]
-        best, sure = (np.concatenate(x) for x in zip(*found))
-        return pa.StructArray.from_arrays([pa.array(names[best].tolist(), pa.string()), pa.array(sure)], names=["lang", "score"])
+        best, sure, fit = (np.concatenate(x) for x in zip(*found))
+        return pa.StructArray.from_arrays([pa.array(names[best].tolist(), pa.string()), pa.array(sure), pa.array(fit)],
+                                          names=["lang", "score", "fit"])
 
     return docs.withColumn(into, of.asNondeterministic()(F.col(text)))
 
@@ -160,14 +169,23 @@ def training_rows(docs: DataFrame, doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 != 2
 
 
-def drop_unidentified(docs: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id",
-                      min_score: float = 0.0) -> DataFrame:
-    """The documents whose language can be told with at least ``min_score``, columns unchanged.
+def least_fit(labelled: DataFrame, model: Model, text: str = "text") -> float:
+    """The fit under which a text is in none of the languages: far below nearly all of these texts in a known language."""
+    fit = predict(labelled, model, text, into="_language").where(F.col("_language.lang") != UNKNOWN).select("_language.fit")
+    middle, low = fit.agg(F.percentile("fit", F.lit(0.5)), F.percentile("fit", F.lit(LOWEST))).first()
+    return -np.inf if low is None else float(low - SPREADS * (middle - low))
+
+
+def drop_unidentified(docs: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id") -> DataFrame:
+    """The documents in one of the languages that the labelled ones have, columns unchanged.
 
-    If no text has a label to learn from, no language can be told, and every document with a letter stays.
+    Texts without a letter go, and those far less likely in every language than labelled texts that the model hasn't
+    seen. If no text has a label to learn from, no language can be told, and every document with a letter stays.
     """
-    model = train(docs.where(training_rows(docs, doc_id)), text, lang)
+    learned = training_rows(docs, doc_id)
+    model = train(docs.where(learned), text, lang)
     if not model.languages:
         return docs.where(F.col(text).rlike(r"\p{L}"))
+    least = least_fit(docs.where(~learned & F.col(lang).isNotNull()), model, text)
     found = predict(docs, model, text, into="_language")
-    return found.where((F.col("_language.lang") != UNKNOWN) & (F.col("_language.score") >= min_score)).drop("_language")
+    return found.where((F.col("_language.lang") != UNKNOWN) & (F.col("_language.fit") >= least)).drop("_language")

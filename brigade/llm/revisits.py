@@ -93,7 +93,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     revisits = records.where("status = 304").join(found, F.col("record_id") == F.col("_of"), "left").select(
         *records.columns, "_found.source_id", F.coalesce("_found.state", F.lit("no_response")).alias("state"))
     bodies = records.where("status = 200").select(
-        F.col("record_id").alias("_source"), lower_names(F.col("headers")).alias("_headers"), F.col("body").alias("_body"))
+        F.col("record_id").alias("_source"), lower_names(F.col("headers")).alias("_headers"), F.col("body").alias("_body")).dropDuplicates(["_source"])
     joined = revisits.join(bodies, (F.col("source_id") == F.col("_source")) & (F.col("state") == "resolved"), "left")
     renewed = F.map_filter(lower_names(F.col("headers")), lambda name, _: name.isin(*RENEWED_HEADERS))
     stored = F.map_filter("_headers", lambda name, _: ~F.map_contains_key(renewed, name))

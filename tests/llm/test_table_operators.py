@@ -191,4 +191,6 @@ def test_revisits_take_the_latest_earlier_response(spark):
         assert got.state == ("resolved" if source[4]["ETag"] == r[4]["ETag"] else "changed")
         if got.state == "resolved":
             assert got.body == source[5] and got.headers == {"etag": r[4]["ETag"], "date": r[4]["Date"], "x-own": source[4]["X-Own"]}
+    twice = revisits.resolve_revisits(records.union(records.where("status = 200")))
+    assert sorted(map(str, twice.collect())) == sorted(map(str, found.values()))
     assert revisits.resolve_revisits(records.limit(0)).count() == 0

@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -61,6 +62,17 @@ def test_benchmark_text_is_found_exactly(spark, block_bytes):
     assert decontamination.drop_contaminated(docs, bench.limit(0)).count() == len(texts)
 
 
+def test_repetitive_text_takes_time_in_proportion_to_its_length(spark):
+    items = [(1, "so " * 3000), (2, "la di " * 900), (3, "so " * 400 + "end of it " + "so " * 5)]
+    texts = ["so " * 60_000, "a so " * 2000, "la di " * 9000 + "so so so", "x " + "so " * 500 + "end of it so so so " + "y " * 9]
+    started = time.monotonic()
+    found = decontamination.find_benchmark_text(documents(spark, texts), spark.createDataFrame(items, "item_id bigint, text string"))
+    rows = found.select("doc_id", "found", decontamination.hit_words().alias("n")).orderBy("doc_id").collect()
+    assert time.monotonic() - started < 60
+    assert [(r.found.n_words, r.n, r.found["items"]) for r in rows[1:]] == [hits(t, items) for t in texts[1:]]
+    assert (rows[0].n, rows[0].found["items"]) == (60_000, ["1", "3"])
+
+
 def test_fingerprints_follow_edits(spark):
     rng = np.random.default_rng(2)
     word = lambda: "".join(rng.choice(list("abcdefghij"), rng.integers(2, 9)))
@@ -113,8 +125,8 @@ def test_language_score_depends_on_the_text_alone(spark):
     rng = np.random.default_rng(12)
     model = language_id.Model(["a", "b"], np.log([0.5, 0.5]), rng.normal(0, 0.3, (2, language_id.BUCKETS)).astype(np.float32))
     texts = [lead + "".join(rng.choice(list("abcé .1"), rng.integers(0, 12))) for lead in ("", " ", ".", "1", "x") for _ in range(30)]
-    alone = [language_id.score([t], model) for t in texts]
-    best, sure = language_id.score(texts, model)
+    alone = [language_id.score([t], model)[:2] for t in texts]
+    best, sure, _ = language_id.score(texts, model)
     assert best.tolist() == [int(b[0]) for b, _ in alone]
     assert np.allclose(sure, [s[0] for _, s in alone])
     for text, b, s in zip(texts, best, sure):
@@ -127,7 +139,10 @@ def test_language_score_depends_on_the_text_alone(spark):
 
 def test_language_filter_keeps_clean_documents(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
-    kept = language_id.drop_unidentified(docs.unionByName(docs.limit(1).withColumn("text", F.lit("123 ?"))))
+    # Letters that form no language are made up for the test.
+    junk = ["123 ?", "xqzjk vwpqx zzkqj " * 20, "ЖЩЪ ъыьэ ЮФХЦ щшчъ " * 9]
+    extra = docs.limit(1).withColumn("text", F.explode(F.array(*map(F.lit, junk)))).withColumn("lang", F.lit(None))
+    kept = language_id.drop_unidentified(docs.unionByName(extra))
     assert kept.columns == docs.columns and kept.count() == docs.count()
 
 
