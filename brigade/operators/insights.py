@@ -508,6 +508,12 @@ FROM p JOIN n na ON na.menu_item_id = p.dish_a JOIN n nb ON nb.menu_item_id = p.
 """
 
 
+def json_field(column: str, name: str):
+    """A field of a JSON object as text; null if the column holds anything else, such as an object with text after it."""
+    alone = F.json_array_length(F.concat(F.lit("["), column, F.lit("]"))) == 1
+    return F.when(alone, F.get_json_object(column, f"$.{name}"))
+
+
 def customer_demographics(t: Tables) -> DataFrame:
     """What customers buy by home city, stated diet and cuisine, over delivered orders.
 
@@ -515,8 +521,8 @@ def customer_demographics(t: Tables) -> DataFrame:
     many orders is one row per cuisine when homes and diets are looked up.
     """
     cuisines = t.restaurants.select(F.col("id").alias("restaurant_id"), "cuisine_type")
-    people = t.customers.select(F.col("id").alias("customer_id"), F.get_json_object("address", "$.city").alias("city"),
-                                F.get_json_object("preferences", "$.diet").alias("diet"))
+    people = t.customers.select(F.col("id").alias("customer_id"), json_field("address", "city").alias("city"),
+                                json_field("preferences", "diet").alias("diet"))
     bought = delivered_orders(t).join(cuisines, "restaurant_id").groupBy("customer_id", "cuisine_type").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("revenue"))
     groups = bought.join(people, "customer_id").groupBy("city", "diet", "cuisine_type").agg(

@@ -32,3 +32,12 @@ def test_driver_utilisation_counts_every_minute_once(spark):
             expected[d, at(m).date()][place] += 1
     found = {(r.driver_id, r.day): [r.shift_minutes, r.delivery_minutes] for r in driver_utilisation(t).collect()}
     assert found == expected
+
+
+def test_json_fields_need_a_whole_object(spark):
+    from brigade.operators.insights import json_field
+
+    # The addresses are made up for the test, some of them broken on purpose.
+    texts = ['{"city":"x"}', ' {"city":"x"} ', '{"city":"x"} junk', '{"city":"x"},{}', '["x"]', "{", "", None, '{"town":"x"}']
+    rows = spark.createDataFrame([(i, a) for i, a in enumerate(texts)], "id int, address string").select("id", json_field("address", "city").alias("c"))
+    assert [r.c for r in rows.orderBy("id").collect()] == ["x", "x"] + [None] * 7
