@@ -92,6 +92,8 @@ GRANTS = ("licensed", "released")
 UNKNOWN = "unknown"
 VARIANTS = 24
 TRAINING_PARAGRAPHS = 6000
+# The few training rows are fitted in this many tasks, for each of the fit's many passes starts all of them anew.
+FITTING_TASKS = 4
 WIDTH_BITS = 13
 WIDTH = 1 << WIDTH_BITS
 MOST_FALSE = 0.002
@@ -188,7 +190,7 @@ def train(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int
         return Scanner(families, None, None, 1.0)
     rows = training_rows(lines, size).select(
         "held_back", (F.array_position(F.lit(families), F.col("family")) - 1).cast("double").alias("label"),
-        feature_vector("body").alias("features")).cache()
+        feature_vector("body").alias("features")).coalesce(FITTING_TASKS).cache()
     model = LogisticRegression(family="multinomial", maxIter=40, regParam=1e-3).fit(rows.where("NOT held_back"))
     false = model.transform(rows.where("held_back AND label = 0"))
     edge = false.agg(F.percentile(1 - vector_to_array("probability")[0], F.lit(1 - MOST_FALSE))).first()[0]
