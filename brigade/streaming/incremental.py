@@ -1,13 +1,13 @@
 """Structured Streaming jobs over the order table and the request log.
 
-Each stream reads Parquet files as they arrive (``readStream``) and processes
+Each stream reads Parquet files as they arrive (``readStream``). Status updates
+keep every order's requests in Spark's state store; the others process
 micro-batches with ``foreachBatch``:
 
 1. The batch is reduced to one copy per key and anti-joined with the stored
    fact table, restricted to the partitions the batch touches, so a replayed
    batch or a repeat arriving in a later batch adds nothing.
-2. The new rows are appended to the fact table, partitioned by day (orders,
-   requests) or by a hash bucket of the order id (status requests).
+2. The new rows are appended to the fact table, partitioned by day.
 3. Only the result partitions the batch touched are recomputed from the facts
    and overwritten (dynamic partition overwrite).
 
@@ -20,21 +20,23 @@ are idempotent a batch that ran partly before a stop is simply run again.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from brigade.functions.columns import percent, utc_date, utc_hour_start
 from brigade.operators import orders as O
+from brigade.operators import status as S
 from brigade.operators import views as V
 from brigade.sources import sinks
-from brigade.sources.schema import SCHEMAS
+from brigade.sources.schema import ORDER_STATUSES, SCHEMAS
 from brigade.sources.tables import Tables
 
-STATUS_BUCKETS = 64
 DAILY_COLUMNS = "restaurant_id string, order_date date, total_orders long, total_revenue decimal(20,2), unique_customers long"
 HOURLY_COLUMNS = "restaurant_id string, window_start timestamp, orders long, delivered_revenue decimal(20,2)"
-STATE_COLUMNS = "order_id string, previous_status string, status string, accepted_requests long, last_accepted_at timestamp"
 
 
 def _stream(spark: SparkSession, source: str, table: str, files_per_trigger: int) -> DataFrame:
@@ -45,9 +47,10 @@ def _stream(spark: SparkSession, source: str, table: str, files_per_trigger: int
     )
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
+def _run(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
     query = (
         stream.writeStream.foreachBatch(handler)
+        .outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -187,30 +190,63 @@ def streaming_order_intake(spark: SparkSession, source: str, t: Tables, out: str
 
 # --- status updates ----------------------------------------------------------
 
+KEPT_REQUESTS = "times array<bigint>, ids array<string>, targets array<string>"
+ORDER_STATES = "order_id string, previous_status string, status string, accepted_requests bigint, last_accepted bigint"
+
+
+def order_history(key: tuple, batches: Iterator[pd.DataFrame], kept: GroupState) -> Iterator[pd.DataFrame]:
+    """Add new status requests to those kept of an order, and fold them all again.
+
+    All are kept, for a late request may make later ones valid that were rejected without it.
+    """
+    history = {request: (when, target) for when, request, target in zip(*kept.get)} if kept.exists else {}
+    stored, text = None, lambda value: None if pd.isna(value) else value
+    for rows in batches:
+        for request, when, target, stored in zip(rows.request_id, rows.requested, rows.status, rows.stored_status):
+            history.setdefault(request, (None if pd.isna(when) else int(when), text(target)))
+    told = sorted(((when, request, target) for request, (when, target) in history.items()),
+                  key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
+    kept.update(tuple(map(list, zip(*told))))
+    stored = text(stored)
+    state, count, last = last_state(stored, told)
+    # Once an order has an accepted request it keeps at least one, so only such orders need a row.
+    if count:
+        yield pd.DataFrame({"order_id": [key[0]], "previous_status": [stored], "status": [state], "accepted_requests": [count],
+                            "last_accepted": [last]})
+
+
+def last_state(stored: str | None, told: list[tuple]) -> tuple[str | None, int, int | None]:
+    """An order's status after (time, id, target) requests in this order, how many were accepted, and when the last was."""
+    start = S.ABSENT if stored is None else stored if stored in ORDER_STATUSES else S.OTHER
+    state, count, last = start, 0, None
+    for when, _, target in told:
+        following = S.next_state(state, target if target in ORDER_STATUSES else S.UNKNOWN)
+        if following != state:
+            state, count, last = following, count + 1, when
+    return (stored if state == start else state), count, last
+
+
 def streaming_status_updates(spark: SparkSession, source: str, t: Tables, out: str,
                              files_per_trigger: int = 1) -> DataFrame:
-    """Keep each order's status state from the request stream, in request order.
+    """Keep each order's status from the request stream, in request order.
 
-    Requests are stored in hash buckets of the order id. A batch recomputes
-    the fold of every bucket it touched from all stored requests of those
-    buckets, so requests arriving out of order are placed by request time.
+    Spark's state store holds the requests of every order, so a batch reads and folds only those of the orders that it
+    names, wherever a late request falls among them. Each batch stores the new state of its orders in a part of its own;
+    the latest counts.
     """
-    facts_path = os.path.join(out, "requests")
     state_path = os.path.join(out, "state")
-    bucket = F.pmod(F.xxhash64("order_id"), F.lit(STATUS_BUCKETS))
+    asked = _stream(spark, source, "order_requests", files_per_trigger).where("kind = 'update_status'").select(
+        "order_id", "request_id", F.unix_micros("request_time").alias("requested"), "status")
+    # Copies of an order repeat its requests, which count once by their ids.
+    orders = t.raw("customer_orders").select(F.col("id").alias("order_id"), F.col("status").alias("stored_status"))
+    states = asked.join(orders, "order_id").groupBy("order_id").applyInPandasWithState(
+        order_history, ORDER_STATES, KEPT_REQUESTS, "update", GroupStateTimeout.NoTimeout)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("kind") == "update_status").withColumn("bucket", bucket)
-        fresh = _fresh(rows, facts_path, "request_id", "bucket")
-        _stage_append(fresh, facts_path, ["bucket"])
-        touched = rows.select("bucket").distinct()
-        reqs = batch.sparkSession.read.schema(rows.schema).parquet(facts_path).join(F.broadcast(touched), "bucket", "left_semi")
-        bt = t.with_tables(order_requests=reqs.drop("bucket"))
-        _, per_order = O.status_decisions(bt)
-        state = per_order.withColumn("bucket", bucket)
-        staged = state_path + "._staged"
-        state.write.mode("overwrite").parquet(staged)
-        _overwrite_parts(batch.sparkSession.read.schema(state.schema).parquet(staged), state_path, ["bucket"])
+        _overwrite_parts(batch.withColumn("batch", F.lit(batch_id)), state_path, ["batch"])
 
-    _run(_stream(spark, source, "order_requests", files_per_trigger), handle, os.path.join(out, "_checkpoint"))
-    return _result(spark, state_path, STATE_COLUMNS).where(F.col("accepted_requests") > 0)
+    _run(states, handle, os.path.join(out, "_checkpoint"), "update")
+    told = _result(spark, state_path, ORDER_STATES + ", batch bigint")
+    latest = told.groupBy("order_id").agg(F.max_by(F.struct(*told.columns[1:-1]), "batch").alias("s")).select("order_id", "s.*")
+    return latest.select(
+        "order_id", "previous_status", "status", "accepted_requests", F.timestamp_micros("last_accepted").alias("last_accepted_at"))

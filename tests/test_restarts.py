@@ -1,6 +1,9 @@
-"""Order intake, once or as a stream, that stops between two writes and runs again."""
+"""Jobs and streams that stop between two writes, or between batches, and run again."""
+
+import random
 
 import pytest
+from test_jobs import bundle, frame, serial_fold, ts
 
 from brigade.operators import orders as O
 from brigade.plans import jobs
@@ -65,6 +68,26 @@ def test_stream_stopped_between_writes_loses_no_order(spark, sf0001, tmp_path):
     assert sorted(map(str, kept.collect())) == sorted(map(str, lines.collect()))
 
 
+def test_late_status_requests_land_in_order_over_restarts(spark, tmp_path):
+    # Made-up orders and requests; each batch of requests comes in a run of its own, the latest requests first.
+    rnd = random.Random(3)
+    targets = ["confirmed", "preparing", "ready", "in_delivery", "delivered", "cancelled", "sent", None]
+    stored = [{"id": f"o{i}", "status": rnd.choice(["pending", "confirmed", "delivered", "Pending"])} for i in range(30)]
+    asked = [{"request_id": f"r{i}", "request_time": ts(1 + i // 60, i % 20), "kind": "update_status",
+              "order_id": rnd.choice([f"o{rnd.randrange(32)}", "o1", None]), "status": rnd.choice(targets)} for i in range(400)]
+    t = bundle(spark, customer_orders=stored, order_requests=asked)
+    source, out = f"{tmp_path}/in", f"{tmp_path}/out"
+    for part in (asked[250:], asked[100:260], asked[:100]):
+        frame(spark, "order_requests", part).coalesce(1).write.mode("append").parquet(source)
+        got = incremental.streaming_status_updates(spark, source, t, out)
+    want = O.update_order_statuses(t)
+    assert want.count() > 10
+    assert sorted(map(tuple, got.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
+    known = [(r["request_id"], r["request_time"], r["order_id"], r["status"]) for r in asked if r["status"]]
+    _, state = serial_fold({o["id"]: o["status"] for o in stored}, known)
+    assert {r.order_id: r.status for r in got.collect()} == state
+
+
 def test_streams_without_a_counted_row_give_an_empty_result(spark, sf0001, tmp_path):
     t = Tables(spark, sf0001)
     t.raw("customer_orders").where("status = 'pending'").write.parquet(f"{tmp_path}/orders")
