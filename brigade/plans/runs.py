@@ -290,6 +290,10 @@ def dish_pair_affinity(spark, path) -> DataFrame:
     return N.dish_pair_affinity(_t(spark, path))
 
 
+def customer_return_forecast(spark, path) -> DataFrame:
+    return M.customer_return_forecast(_t(spark, path))
+
+
 def review_rating_model(spark, path) -> DataFrame:
     return M.review_rating_model(_t(spark, path))
 
