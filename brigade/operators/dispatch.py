@@ -29,6 +29,9 @@ from brigade.sources.tables import Tables
 # Side of the finest grid, in chord units of the unit sphere (about 25 km).
 FINEST_SIDE = 2.0 ** -8
 WHOLE_SPHERE = 2.0
+# Sides that a search may start with (about 6 m to 25 km), and the mean number of sites in a site's cell up to which one is fine enough.
+SIDES = [2.0 ** -n for n in range(20, 7, -2)]
+CROWD = 2
 FEW_PAIRS = 1 << 22
 # Relative margin on the settle test, against rounding in the chord length.
 SETTLE_MARGIN = 1e-9
@@ -65,36 +68,45 @@ def _level_candidates(queries: DataFrame, sites: DataFrame, side: float, also: t
     return q.join(sites.select("*", *_cells(side)), ["cx", "cy", "cz", *also])
 
 
-def nearest_sites(queries: DataFrame, sites: DataFrame, moving: bool = False) -> DataFrame:
+def finest_useful_side(sites: DataFrame) -> float:
+    """The largest side at which sites mostly have a cell of the grid to themselves."""
+    cells = F.explode(F.array(*[F.struct(F.lit(side).alias("side"), *_cells(side)) for side in SIDES])).alias("cell")
+    crowds = sites.select(cells).groupBy("cell").agg(F.count(F.lit(1)).alias("n")).groupBy("cell.side").agg(
+        (F.sum(F.col("n") * F.col("n")) / F.sum("n")).alias("crowd")).collect()
+    return max((r.side for r in crowds if r.crowd <= CROWD), default=SIDES[0])
+
+
+def nearest_sites(queries: DataFrame, sites: DataFrame) -> DataFrame:
     """Exact nearest site per query, ties to the smallest site id.
 
-    ``queries``: qid, qlon, qlat, x, y, z. ``sites``: sid, slon, slat, x, y, z. With ``moving``, a site stands there
-    from ``since`` until before ``until``, a query is asked ``at`` a moment, and both have the ``slot`` of time that
-    they may meet in. Returns qid, sid, distance_m; queries with no site are absent.
+    ``queries``: qlon, qlat, x, y, z and any others. ``sites``: sid, slon, slat, x, y, z. Returns the other columns of the
+    queries with sid and distance_m; queries with no site are absent.
+
+    Every cell gets the list of sites in the 27 cells around it, and a query reads the list of its own cell. So queries
+    are never multiplied, and pairs of query and site are never stored or sorted. The grid starts as fine as the sites
+    are dense, which keeps the lists short.
     """
-    side = FINEST_SIDE
-    found = []
-    remaining = queries
+    # Of several sites at one place only the one with the smallest id can be the answer.
+    sites = sites.groupBy("slon", "slat", "x", "y", "z").agg(F.min("sid").alias("sid")).checkpoint()
+    side = finest_useful_side(sites)
+    kept = [c for c in queries.columns if c not in ("qlon", "qlat", "x", "y", "z")]
+    found, remaining = [], queries
     while True:
-        cand = _level_candidates(remaining, sites, side, ("slot",) if moving else ())
-        if moving:
-            cand = cand.where((F.col("since") <= F.col("at")) & (F.col("until").isNull() | (F.col("at") < F.col("until"))))
-        chord = F.sqrt(
-            F.pow(F.col("x") - F.col("qx"), 2) + F.pow(F.col("y") - F.col("qy"), 2) + F.pow(F.col("z") - F.col("qz"), 2)
-        )
-        dist = haversine_m(F.col("qlon"), F.col("qlat"), F.col("slon"), F.col("slat"))
-        best = cand.groupBy("qid").agg(F.min(F.struct(dist.alias("d"), F.col("sid"), chord.alias("chord"))).alias("b"))
+        around = sites.select("*", *_cells(side)).select("sid", "slon", "slat", "x", "y", "z", "cx", "cy", "cz", F.explode(_offsets()).alias("o"))
+        lists = around.groupBy(*[(F.col(c) + F.col("o")[i]).alias(c) for i, c in enumerate(("cx", "cy", "cz"))]).agg(
+            F.collect_list(F.struct("sid", "slon", "slat", "x", "y", "z")).alias("sites"))
+        chord = lambda s: F.sqrt(F.pow(s.x - F.col("x"), 2) + F.pow(s.y - F.col("y"), 2) + F.pow(s.z - F.col("z"), 2))
+        nearest = F.array_min(F.transform("sites", lambda s: F.struct(
+            haversine_m(F.col("qlon"), F.col("qlat"), s.slon, s.slat).alias("d"), s.sid.alias("sid"), chord(s).alias("chord"))))
+        asked = remaining.select("*", *_cells(side)).join(lists, ["cx", "cy", "cz"], "left").select(
+            *queries.columns, nearest.alias("best")).checkpoint()
         covers_all = side >= WHOLE_SPHERE
-        settled = best.where(F.lit(covers_all) | (F.col("b.chord") <= F.lit(side * (1 - SETTLE_MARGIN))))
-        settled = settled.select("qid", F.col("b.sid").alias("sid"), F.col("b.d").alias("distance_m")).checkpoint()
-        found.append(settled)
-        if covers_all:
-            break
-        remaining = remaining.join(settled.select("qid"), "qid", "left_anti").checkpoint()
-        if remaining.isEmpty():
-            break
+        settled = F.col("best").isNotNull() & (F.lit(covers_all) | (F.col("best.chord") <= F.lit(side * (1 - SETTLE_MARGIN))))
+        found.append(asked.where(settled).select(*kept, F.col("best.sid").alias("sid"), F.col("best.d").alias("distance_m")))
+        remaining = asked.where(~settled).drop("best")
+        if covers_all or remaining.isEmpty():
+            return reduce(DataFrame.unionByName, found)
         side *= 4
-    return reduce(DataFrame.unionByName, found)
 
 
 def free_drivers(t: Tables) -> DataFrame:
@@ -288,6 +300,37 @@ def _slot(size: int, at: Column) -> Column:
     return F.struct(F.lit(size).alias("size"), F.floor(at / F.lit(float(size))).cast("long").alias("n"))
 
 
+def nearest_moving_sites(queries: DataFrame, sites: DataFrame) -> DataFrame:
+    """Exact nearest site per query at its moment, ties to the smallest site id.
+
+    ``queries``: qid, qlon, qlat, x, y, z, at, slot. ``sites``: sid, slon, slat, x, y, z, since, until, slot. A site stands
+    there from ``since`` until before ``until``, a query is asked ``at`` a moment, and both have the ``slot`` of time that
+    they may meet in. Returns qid, sid, distance_m; queries with no site are absent.
+    """
+    side = FINEST_SIDE
+    found = []
+    remaining = queries
+    while True:
+        cand = _level_candidates(remaining, sites, side, ("slot",)).where(
+            (F.col("since") <= F.col("at")) & (F.col("until").isNull() | (F.col("at") < F.col("until"))))
+        chord = F.sqrt(
+            F.pow(F.col("x") - F.col("qx"), 2) + F.pow(F.col("y") - F.col("qy"), 2) + F.pow(F.col("z") - F.col("qz"), 2)
+        )
+        dist = haversine_m(F.col("qlon"), F.col("qlat"), F.col("slon"), F.col("slat"))
+        best = cand.groupBy("qid").agg(F.min(F.struct(dist.alias("d"), F.col("sid"), chord.alias("chord"))).alias("b"))
+        covers_all = side >= WHOLE_SPHERE
+        settled = best.where(F.lit(covers_all) | (F.col("b.chord") <= F.lit(side * (1 - SETTLE_MARGIN))))
+        settled = settled.select("qid", F.col("b.sid").alias("sid"), F.col("b.d").alias("distance_m")).checkpoint()
+        found.append(settled)
+        if covers_all:
+            break
+        remaining = remaining.join(settled.select("qid"), "qid", "left_anti").checkpoint()
+        if remaining.isEmpty():
+            break
+        side *= 4
+    return reduce(DataFrame.unionByName, found)
+
+
 def driver_states(t: Tables) -> DataFrame:
     """Every report of a driver with the moment of the next one, until which it holds."""
     later = F.lead("recorded_at").over(Window.partitionBy("driver_id").orderBy("recorded_at"))
@@ -335,7 +378,7 @@ def dispatch_distance_review(t: Tables) -> DataFrame:
     asked = with_vector(sent, "outlet").select(
         F.col("delivery_id").alias("qid"), F.col("outlet.lon").alias("qlon"), F.col("outlet.lat").alias("qlat"), "x", "y", "z",
         F.col("pickup_time").alias("at"), F.explode(F.array(*[_slot(size, micros("pickup_time")) for size in SLOTS])).alias("slot"))
-    best = nearest_sites(asked, free, moving=True)
+    best = nearest_moving_sites(asked, free)
     return sent.join(best.withColumnRenamed("qid", "delivery_id"), "delivery_id", "left").select(
         "delivery_id", "driver_id", "driver_distance_m", F.col("sid").alias("nearest_driver_id"), F.col("distance_m").alias("nearest_distance_m"),
         (F.col("driver_distance_m") - F.col("distance_m")).alias("excess_m"))
@@ -357,14 +400,14 @@ def delivery_area_overlap(t: Tables) -> DataFrame:
     served = t.customer_orders.select(F.col("id").alias("order_id"), "restaurant_id").join(
         outlets.select(F.col("id").alias("restaurant_id"), F.col("location").alias("outlet")), "restaurant_id")
     made = t.where("deliveries", F.col("status") == "delivered").select(
-        F.col("id").alias("qid"), "order_id", F.struct(part(1).alias("lon"), part(2).alias("lat")).alias("to"))
-    made = made.where(F.col("to.lon").isNotNull() & F.col("to.lat").isNotNull()).join(served, "order_id").select(
-        "qid", "restaurant_id", "to", haversine_m(F.col("outlet.lon"), F.col("outlet.lat"), F.col("to.lon"), F.col("to.lat")).alias("travelled")).checkpoint()
-    asked = with_vector(made, "to").select("qid", F.col("to.lon").alias("qlon"), F.col("to.lat").alias("qlat"), "x", "y", "z")
+        "order_id", F.struct(part(1).alias("lon"), part(2).alias("lat")).alias("to"))
+    made = made.where(F.col("to.lon").isNotNull() & F.col("to.lat").isNotNull()).join(served, "order_id")
+    asked = with_vector(made, "to").select(
+        "restaurant_id", haversine_m(F.col("outlet.lon"), F.col("outlet.lat"), F.col("to.lon"), F.col("to.lat")).alias("travelled"),
+        F.col("to.lon").alias("qlon"), F.col("to.lat").alias("qlat"), "x", "y", "z")
     sites = with_vector(outlets).select(F.col("id").alias("sid"), F.col("location.lon").alias("slon"), F.col("location.lat").alias("slat"), "x", "y", "z")
-    best = nearest_sites(asked, sites)
     own = F.col("restaurant_id") == F.col("sid")
-    return made.join(best, "qid").groupBy("restaurant_id", F.col("sid").alias("nearest_restaurant_id")).agg(
+    return nearest_sites(asked, sites).groupBy("restaurant_id", F.col("sid").alias("nearest_restaurant_id")).agg(
         F.count(F.lit(1)).alias("deliveries"), F.avg("travelled").alias("avg_distance_m"),
         F.avg(F.when(own, 0.0).otherwise(F.greatest(F.lit(0.0), F.col("travelled") - F.col("distance_m")))).alias("avg_excess_m"))
 
