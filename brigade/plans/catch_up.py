@@ -55,8 +55,9 @@ class Batch:
         if set(changed) - set(FOLLOWED):
             raise ValueError(f"changes of {sorted(set(changed) - set(FOLLOWED))} need a full refresh of the views")
         self.t = t
-        self.rows = {name: changed[name].dropDuplicates([KEYS[name]]) if name in changed else t.raw(name).where(F.lit(False))
-                     for name in FOLLOWED}
+        folder = run_folder(t.spark, "batch")
+        self.rows = {name: sinks.write_table(changed[name].dropDuplicates([KEYS[name]]).select(*t.raw(name).columns), os.path.join(folder, name))
+                     if name in changed else t.raw(name).where(F.lit(False)) for name in FOLLOWED}
 
     def after(self, name: str, condition="true") -> DataFrame:
         """A table with the batch applied: a row of the batch takes the place of the stored row with its key."""
@@ -184,6 +185,7 @@ def update_views(t: Tables, changed: dict[str, DataFrame], out: str, as_of: str
     and changed rows by table. Readers see the old views until all ten new ones are stored.
     """
     spark, run = t.spark, sinks.new_run_id()
+    t = t.snapshot(V.FACTS)
     batch = Batch(t, changed)
     old = {name: published_view(spark, out, name) for name in V.VIEWS}
     new = {}

@@ -69,3 +69,15 @@ def test_changed_outlets_need_a_full_refresh(spark, sf0001):
     t = Tables(spark, sf0001)
     with pytest.raises(ValueError, match="restaurants"):
         U.Batch(t, {"restaurants": t.restaurants})
+
+
+def test_snapshot_drops_copies_once(spark, sf0001):
+    """Views over a snapshot move no rows to drop copies, and a job that gets a snapshot makes no second one."""
+    t = Tables(spark, sf0001)
+    kept = t.snapshot(V.FACTS)
+    assert kept.snapshot(V.FACTS) is kept
+    for name, columns in V.FACTS.items():
+        rows = kept.table(name)
+        assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert rows.columns == columns and rows.count() == t.raw(name).distinct().count()
+        assert rows.exceptAll(t.raw(name).distinct().select(*columns)).isEmpty()
